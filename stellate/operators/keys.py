@@ -1,11 +1,12 @@
 """Dense, stable surrogate keys without a single-partition window.
 
 A global ``row_number()`` would pull every row into one task. Instead rows are
-range-partitioned and sorted by a total order, each row gets its position
-inside its partition, the partition sizes (one number per partition) give
-each partition its offset, and ``key = start + offset + position + 1``.
-The numbered rows are checkpointed once so that a recomputation after a lost
-executor cannot renumber them.
+hash-partitioned on the ordering columns and sorted inside each partition,
+each row gets its position inside its partition, the partition sizes (one
+number per partition) give each partition its offset, and
+``key = start + offset + position + 1``. For the same input the layout, and
+so every key, is the same. The numbered rows are checkpointed once so that a
+recomputation after a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -27,20 +28,32 @@ def assign_keys(
     start: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``key`` numbering the rows ``start + 1, start + 2, ...`` in ``order_by`` order.
+    """Add ``key`` numbering the rows ``start + 1, start + 2, ...``.
 
-    ``order_by`` should be a total order of the rows for keys to be the same on
+    Rows are numbered partition by partition, in ``order_by`` order inside each
+    partition. ``order_by`` should identify a row for keys to be the same on
     every run; ties are numbered in an arbitrary but materialised order.
     """
+    return assign_keys_counted(df, order_by, key, start, partitions)[0]
+
+
+def assign_keys_counted(
+    df: DataFrame,
+    order_by: Sequence[str],
+    key: str,
+    start: int = 0,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`assign_keys` that also returns the number of rows keyed."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c).asc_nulls_first() for c in order_by]
     if partitions is None:
-        ranged = df.repartitionByRange(*cols)
+        spread = df.repartition(*[F.col(c) for c in order_by])
     else:
-        ranged = df.repartitionByRange(partitions, *cols)
+        spread = df.repartition(partitions, *[F.col(c) for c in order_by])
     numbered = (
-        ranged.sortWithinPartitions(*cols)
+        spread.sortWithinPartitions(*cols)
         .withColumn("_kid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -52,9 +65,10 @@ def assign_keys(
         offsets.append((int(r["_part"]), running))
         running += int(r["_size"])
     if not offsets:
-        return numbered.drop("_kid").withColumn(key, F.lit(None).cast("long"))
+        return numbered.drop("_kid").withColumn(key, F.lit(None).cast("long")), 0
     offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
     out = numbered.withColumn("_part", part).join(F.broadcast(offset_df), "_part")
-    return out.withColumn(key, (F.lit(start) + F.col("_offset") + pos + 1).cast("long")).drop(
+    keyed = out.withColumn(key, (F.lit(start) + F.col("_offset") + pos + 1).cast("long")).drop(
         "_kid", "_part", "_offset"
     )
+    return keyed, running

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.measures import all_same_text
 from stellate.model import Dimension
-from stellate.operators.keys import assign_keys
+from stellate.operators.keys import assign_keys, assign_keys_counted
 
 AUDIT = ("is_active", "created_at", "updated_at")
 VERSION = ("effective_date", "expiry_date", "is_current")
@@ -122,7 +122,8 @@ def scd2_merge(
     opening_keys = status.select(k)
     opening = snap.join(opening_keys, k, "left_semi")
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    opened = assign_keys(opening, [k], dim.surrogate, start=max_key).select(
+    keyed, opened_count = assign_keys_counted(opening, [k], dim.surrogate, start=max_key)
+    opened = keyed.select(
         F.col(dim.surrogate),
         *[F.col(c) for c in dim.attributes],
         F.lit(run_date).alias("effective_date"),
@@ -132,7 +133,6 @@ def scd2_merge(
         ts.alias("created_at"),
         ts.alias("updated_at"),
     )
-    opened_count = opened.count()
     closed = (
         open_versions.join(changed_keys, k, "left_semi")
         .withColumn("expiry_date", F.lit(run_date))

@@ -25,12 +25,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
+import time
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,6 +115,24 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+log = logging.getLogger("stellate.load")
+
+
+class _Steps:
+    """Wall-clock time of each load step, logged for the run record."""
+
+    def __init__(self, run_date: dt.date):
+        self.run_date = run_date
+        self.last = time.perf_counter()
+        self.times: dict[str, float] = {}
+
+    def done(self, step: str) -> None:
+        now = time.perf_counter()
+        self.times[step] = now - self.last
+        log.info("run %s: %s took %.2fs", self.run_date, step, now - self.last)
+        self.last = now
+
+
 class CheckFailed(RuntimeError):
     """A pre-publish check found violations; the run is not published."""
 
@@ -239,8 +260,11 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _count(spark: SparkSession, path: str, schema: T.StructType) -> int:
-    return spark.read.schema(schema).parquet(path).count()
+def _write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` and return its row count, observed during the write (no second pass)."""
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return int(obs.get["rows"])
 
 
 def run_load(
@@ -269,6 +293,7 @@ def run_load(
     closed_paths: dict[str, str] = dict(prev.closed_paths) if prev else {}
     max_keys: dict[str, int] = dict(prev.max_keys) if prev else {}
     counts: dict[str, int] = {}
+    steps = _Steps(run_date)
 
     # staging: snapshot rows of D and the feed received before D
     staged = {}
@@ -277,56 +302,78 @@ def run_load(
         staged[dim.source] = rows
     feed = feed_before(read_table(spark, source_dir, model.FEED), run_date)
 
-    # Type 1 departments
-    dep = model.DEPARTMENTS
-    dep_state = scd1_merge(
-        store.read(prev, dep.table), staged[dep.source], dep, run_ts, max_keys.get(dep.table, 0)
-    ).select(type1_columns(dep))
-    dep_path = f"{folder}/{dep.table}"
-    _write(dep_state, dep_path)
-    paths[dep.table] = [dep_path]
-    dep_df = spark.read.schema(TABLE_SCHEMAS[dep.table]).parquet(dep_path)
-    agg = dep_df.agg(F.count(F.lit(1)).alias("n"), F.max(dep.surrogate).alias("mx")).first()
-    counts[f"{dep.table}.rows"] = agg["n"]
-    counts[f"{dep.table}.current_rows"] = agg["n"]
-    max_keys[dep.table] = int(agg["mx"] or 0)
-
-    # Type 2 dimensions
-    for dim in model.TYPE2:
+    # The four dimension merges are independent: submit their Spark jobs from
+    # parallel threads so small merges overlap instead of queueing.
+    def merge_departments() -> dict:
+        dep = model.DEPARTMENTS
+        dep_state = scd1_merge(
+            store.read(prev, dep.table), staged[dep.source], dep, run_ts, max_keys.get(dep.table, 0)
+        ).select(type1_columns(dep))
+        dep_path = f"{folder}/{dep.table}"
+        obs = Observation()
+        dep_state.observe(
+            obs, F.count(F.lit(1)).alias("rows"), F.max(dep.surrogate).alias("mx")
+        ).write.mode("errorifexists").parquet(dep_path)
+        n, mx = int(obs.get["rows"]), obs.get["mx"]
+        return {
+            "table": dep.table,
+            "paths": [dep_path],
+            "max_key": int(mx or 0),
+            "counts": {f"{dep.table}.rows": n, f"{dep.table}.current_rows": n},
+        }
+
+    def merge_type2(dim: model.Dimension) -> dict:
         step = scd2_merge(
             store.read_open(prev, dim), staged[dim.source], dim, run_date, run_ts, max_keys.get(dim.table, 0)
         )
         open_path = f"{folder}/{dim.table}/open"
         closed_path = f"{folder}/{dim.table}/closed"
-        _write(step.open, open_path)
-        _write(step.closed, closed_path)
-        closed_n = _count(spark, closed_path, TABLE_SCHEMAS[dim.table])
-        if closed_n:
-            closed_paths[f"{dim.table}|{run_date.isoformat()}|{attempt}"] = closed_path
-        history = sorted(p for k, p in closed_paths.items() if k.startswith(f"{dim.table}|"))
-        paths[dim.table] = [open_path, *history]
-        open_n = _count(spark, open_path, TABLE_SCHEMAS[dim.table])
-        max_keys[dim.table] = max_keys.get(dim.table, 0) + step.opened_count
-        counts[f"{dim.table}.opened"] = step.opened_count
-        counts[f"{dim.table}.closed"] = closed_n
-        counts[f"{dim.table}.current_rows"] = open_n
+        open_n = _write_counted(step.open, open_path)
+        closed_n = _write_counted(step.closed, closed_path)
         prev_rows = prev.counts.get(f"{dim.table}.rows", 0) if prev else 0
-        counts[f"{dim.table}.rows"] = prev_rows + step.opened_count
+        return {
+            "table": dim.table,
+            "open_path": open_path,
+            "closed_path": closed_path if closed_n else None,
+            "max_key": max_keys.get(dim.table, 0) + step.opened_count,
+            "counts": {
+                f"{dim.table}.opened": step.opened_count,
+                f"{dim.table}.closed": closed_n,
+                f"{dim.table}.current_rows": open_n,
+                f"{dim.table}.rows": prev_rows + step.opened_count,
+            },
+        }
+
+    with ThreadPoolExecutor(max_workers=len(model.DIMENSIONS)) as pool:
+        futures = [pool.submit(merge_departments)] + [pool.submit(merge_type2, d) for d in model.TYPE2]
+        results = [f.result() for f in futures]
+    for r in results:
+        counts.update(r["counts"])
+        max_keys[r["table"]] = r["max_key"]
+        if "paths" in r:
+            paths[r["table"]] = r["paths"]
+            continue
+        if r["closed_path"]:
+            closed_paths[f"{r['table']}|{run_date.isoformat()}|{attempt}"] = r["closed_path"]
+        history = sorted(p for k, p in closed_paths.items() if k.startswith(f"{r['table']}|"))
+        paths[r["table"]] = [r["open_path"], *history]
+    steps.done("dimensions")
 
     # calendar
     cal_path = f"{folder}/{model.CALENDAR_TABLE}"
-    _write(calendar(spark, calendar_start, calendar_end).coalesce(1), cal_path)
+    cal_n = _write_counted(calendar(spark, calendar_start, calendar_end).coalesce(1), cal_path)
     paths[model.CALENDAR_TABLE] = [cal_path]
-    cal_n = _count(spark, cal_path, CALENDAR_SCHEMA)
     counts[f"{model.CALENDAR_TABLE}.rows"] = cal_n
     counts[f"{model.CALENDAR_TABLE}.current_rows"] = cal_n
+    steps.done(model.CALENDAR_TABLE)
 
     # fact: staged enrollments bound to the open versions just written
     m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
+    staged_obs = Observation()
     fact = bind_fact(
-        feed,
+        feed.observe(staged_obs, F.count(F.lit(1)).alias("rows")),
         opens[model.STUDENTS.table],
         opens[model.INSTRUCTORS.table],
         lookup,
@@ -336,20 +383,19 @@ def run_load(
         courses_rows=counts[f"{model.COURSES.table}.current_rows"],
     )
     fact_path = f"{folder}/{model.FACT_TABLE}"
-    _write(with_row_keys(fact, "enrollment_sk").select(*model.FACT_COLUMNS), fact_path)
+    fact_n = _write_counted(with_row_keys(fact, "enrollment_sk").select(*model.FACT_COLUMNS), fact_path)
     paths[model.FACT_TABLE] = [fact_path]
-    fact_n = _count(spark, fact_path, FACT_SCHEMA)
-    staged_n = feed.count()
+    staged_n = int(staged_obs.get["rows"])
     counts[f"{model.FACT_TABLE}.rows"] = fact_n
     counts[f"{model.FACT_TABLE}.current_rows"] = fact_n
     counts["staged.enrollments"] = staged_n
     counts["dropped.enrollments"] = max(staged_n - fact_n, 0)
-    for dim in model.DIMENSIONS:
-        counts[f"staged.{dim.source}"] = staged[dim.source].count()
-
+    steps.done(model.FACT_TABLE)
     verify(store, m)
+    steps.done("checks")
     if publish:
         store.publish(m)
+        steps.done("publish")
     return m
 
 
@@ -365,18 +411,22 @@ def check_results(store: WarehouseStore, m: Manifest) -> dict[str, DataFrame]:
 
 
 def verify(store: WarehouseStore, m: Manifest) -> None:
-    """Raise :class:`CheckFailed` unless every check is clean."""
+    """Raise :class:`CheckFailed` unless every check is clean (one Spark job for all four)."""
     res = check_results(store, m)
-    bad = []
-    if res["not_null"].where("null_count > 0").limit(1).count():
-        bad.append("NULL in a required column")
-    if res["unique"].limit(1).count():
-        bad.append("repeated key")
-    if res["one_current"].limit(1).count():
-        bad.append("several open versions")
-    if res["references"].where("missing_rows > 0").limit(1).count():
-        bad.append("fact reference without a dimension row")
-    if bad:
+    found = (
+        res["not_null"].where("null_count > 0").select(F.lit("NULL in a required column").alias("problem"))
+        .unionByName(res["unique"].select(F.lit("repeated key").alias("problem")))
+        .unionByName(res["one_current"].select(F.lit("several open versions").alias("problem")))
+        .unionByName(
+            res["references"].where("missing_rows > 0").select(
+                F.lit("fact reference without a dimension row").alias("problem")
+            )
+        )
+        .distinct()
+        .collect()
+    )
+    if found:
+        bad = sorted(r["problem"] for r in found)
         raise CheckFailed(f"run {m.run_date} not published: {', '.join(bad)}")
 
 

@@ -103,7 +103,7 @@ def _is_int(v: Column) -> Column:
 
 
 def _is_date(v: Column) -> Column:
-    return v.rlike(DATE_PATTERN) & F.try_to_date(v, F.lit("yyyy-MM-dd")).isNotNull()
+    return v.rlike(DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
 def judged_lines(lines: DataFrame) -> DataFrame:
