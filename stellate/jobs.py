@@ -410,4 +410,47 @@ def enrollment_demand_forecast(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "dt", "os", "uuid"}]
+
+
+
+# Reference SQL (DuckDB) for the student dimension, over the source tables as views.
+# It states the Type 2 result without replaying runs: a student's tracked values
+# change at a snapshot date exactly when the set of its distinct tracked tuples
+# differs from that of the previous snapshot listing it; each change opens a
+# version holding that snapshot's row, which expires at the next change.
+
+STUDENT_VERSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT student_id, first_name, last_name, gender, dob, email, department_id, snapshot_date
+  FROM students WHERE student_id IS NOT NULL
+),
+s AS (
+  SELECT student_id, snapshot_date,
+         list_sort(list(DISTINCT concat_ws(chr(31), coalesce(first_name, ''), coalesce(last_name, ''),
+                                           coalesce(gender, ''), coalesce(email, ''),
+                                           coalesce(department_id, '')))) AS tset
+  FROM r GROUP BY student_id, snapshot_date
+),
+q AS (SELECT *, lag(tset) OVER (PARTITION BY student_id ORDER BY snapshot_date) AS prev FROM s),
+ch AS (SELECT student_id, snapshot_date FROM q WHERE prev IS NULL OR tset <> prev),
+v AS (
+  SELECT student_id, snapshot_date AS effective_date,
+         lead(snapshot_date) OVER (PARTITION BY student_id ORDER BY snapshot_date) AS expiry_date
+  FROM ch
+)
+SELECT v.student_id, v.effective_date, v.expiry_date, v.expiry_date IS NULL AS is_current,
+       r.first_name, r.last_name, r.gender, r.dob, r.email, r.department_id
+FROM v JOIN r ON r.student_id = v.student_id AND r.snapshot_date = v.effective_date
+"""
+
+VERSION_HISTORY_SQL = (
+    "SELECT * FROM (" + STUDENT_VERSIONS_SQL + ") AS versions WHERE student_id LIKE '%7' "
+    "ORDER BY student_id, effective_date"
+)
+
+STUDENTS_AS_OF_SQL = (
+    "SELECT student_id, first_name, last_name, gender, dob, email, department_id FROM ("
+    + STUDENT_VERSIONS_SQL
+    + ") AS versions WHERE effective_date <= DATE '2025-12-31' "
+    "AND (expiry_date IS NULL OR expiry_date > DATE '2025-12-31')"
+)
