@@ -111,6 +111,16 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("closed_paths", T.MapType(T.StringType(), T.StringType())),
         T.StructField("max_keys", T.MapType(T.StringType(), T.LongType())),
         T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("failures", T.MapType(T.StringType(), T.StringType())),
+    ]
+)
+
+FAILED_RUN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("failed_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
@@ -145,6 +155,7 @@ class Manifest:
     max_keys: dict[str, int]
     counts: dict[str, int] = field(default_factory=dict)
     closed_paths: dict[str, str] = field(default_factory=dict)
+    failures: dict[str, str] = field(default_factory=dict)
 
 
 def default_root(spark: SparkSession, source_dir: str) -> str:
@@ -212,6 +223,7 @@ class WarehouseStore:
                     max_keys=dict(r["max_keys"] or {}),
                     counts=dict(r["counts"] or {}),
                     closed_paths=dict(r["closed_paths"] or {}),
+                    failures=dict(r["failures"] or {}),
                 )
             )
         return out
@@ -231,11 +243,22 @@ class WarehouseStore:
             m.closed_paths,
             m.max_keys,
             m.counts,
+            m.failures,
         )
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.gen_root}/manifests"
         )
 
+    def record_failure(self, run_date: dt.date, attempt: str, reason: str) -> None:
+        """Remember a run that failed on its data, so a resumed load moves past it."""
+        row = (run_date, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason[:2000])
+        self.spark.createDataFrame([row], FAILED_RUN_SCHEMA).coalesce(1).write.mode("append").json(
+            f"{self.gen_root}/failed_runs"
+        )
+
+    def failed_runs(self) -> list:
+        return self._read_json(f"{self.gen_root}/failed_runs", FAILED_RUN_SCHEMA)
+
     # tables -------------------------------------------------------------------
     def read(self, m: Manifest | None, table: str) -> DataFrame:
         schema = TABLE_SCHEMAS[table]
@@ -264,7 +287,11 @@ def _write_counted(df: DataFrame, path: str) -> int:
     """Write ``df`` and return its row count, observed during the write (no second pass)."""
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return int(obs.get["rows"])
+    try:
+        return int(obs.get["rows"])
+    except Exception:
+        # the optimizer can drop the observation when the plan folds to an empty relation
+        return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def run_load(
@@ -314,7 +341,11 @@ def run_load(
         dep_state.observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max(dep.surrogate).alias("mx")
         ).write.mode("errorifexists").parquet(dep_path)
-        n, mx = int(obs.get["rows"]), obs.get["mx"]
+        try:
+            n, mx = int(obs.get["rows"]), obs.get["mx"]
+        except Exception:
+            agg = spark.read.parquet(dep_path).agg(F.count(F.lit(1)), F.max(dep.surrogate)).first()
+            n, mx = int(agg[0]), agg[1]
         return {
             "table": dep.table,
             "paths": [dep_path],
@@ -344,8 +375,37 @@ def run_load(
             },
         }
 
+    def keep_previous(dim: model.Dimension) -> dict:
+        """State of a dimension whose merge failed: the previous run's, unchanged."""
+        kept = {k: v for k, v in (prev.counts if prev else {}).items() if k.startswith(f"{dim.table}.")}
+        kept.setdefault(f"{dim.table}.rows", 0)
+        kept.setdefault(f"{dim.table}.current_rows", 0)
+        kept[f"{dim.table}.opened"] = 0
+        kept[f"{dim.table}.closed"] = 0
+        old = list(prev.paths.get(dim.table, [])) if prev else []
+        if dim.kind == 1:
+            return {"table": dim.table, "paths": old, "max_key": max_keys.get(dim.table, 0), "counts": kept}
+        return {
+            "table": dim.table,
+            "open_path": old[0] if old else None,
+            "closed_path": None,
+            "max_key": max_keys.get(dim.table, 0),
+            "counts": kept,
+        }
+
+    def guarded(dim: model.Dimension, merge) -> dict:
+        try:
+            return merge()
+        except LoadConflict as exc:
+            log.warning("run %s: %s keeps its previous state: %s", run_date, dim.table, exc)
+            failures[dim.table] = str(exc)
+            return keep_previous(dim)
+
+    failures: dict[str, str] = {}
     with ThreadPoolExecutor(max_workers=len(model.DIMENSIONS)) as pool:
-        futures = [pool.submit(merge_departments)] + [pool.submit(merge_type2, d) for d in model.TYPE2]
+        futures = [pool.submit(guarded, model.DEPARTMENTS, merge_departments)] + [
+            pool.submit(guarded, d, lambda d=d: merge_type2(d)) for d in model.TYPE2
+        ]
         results = [f.result() for f in futures]
     for r in results:
         counts.update(r["counts"])
@@ -356,7 +416,7 @@ def run_load(
         if r["closed_path"]:
             closed_paths[f"{r['table']}|{run_date.isoformat()}|{attempt}"] = r["closed_path"]
         history = sorted(p for k, p in closed_paths.items() if k.startswith(f"{r['table']}|"))
-        paths[r["table"]] = [r["open_path"], *history]
+        paths[r["table"]] = [r["open_path"], *history] if r["open_path"] else []
     steps.done("dimensions")
 
     # calendar
@@ -368,12 +428,11 @@ def run_load(
     steps.done(model.CALENDAR_TABLE)
 
     # fact: staged enrollments bound to the open versions just written
-    m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths)
+    m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
-    staged_obs = Observation()
     fact = bind_fact(
-        feed.observe(staged_obs, F.count(F.lit(1)).alias("rows")),
+        feed,
         opens[model.STUDENTS.table],
         opens[model.INSTRUCTORS.table],
         lookup,
@@ -385,7 +444,7 @@ def run_load(
     fact_path = f"{folder}/{model.FACT_TABLE}"
     fact_n = _write_counted(with_row_keys(fact, "enrollment_sk").select(*model.FACT_COLUMNS), fact_path)
     paths[model.FACT_TABLE] = [fact_path]
-    staged_n = int(staged_obs.get["rows"])
+    staged_n = feed.count()
     counts[f"{model.FACT_TABLE}.rows"] = fact_n
     counts[f"{model.FACT_TABLE}.current_rows"] = fact_n
     counts["staged.enrollments"] = staged_n
@@ -440,13 +499,18 @@ def full_load(
     """Load every snapshot date in order, resuming after the last published run."""
     tune_for_warehouse(spark)
     store = WarehouseStore(spark, root or default_root(spark, source_dir))
-    done = {m.run_date for m in store.manifests()}
+    finished = [m.run_date for m in store.manifests()] + [r["run_date"] for r in store.failed_runs()]
+    last = max(finished, default=None)
     for d in run_dates(spark, source_dir):
         if until is not None and d > until:
             break
-        if d in done:
+        if last is not None and d <= last:
             continue
-        run_load(spark, source_dir, store, d, run_ts)
+        try:
+            run_load(spark, source_dir, store, d, run_ts)
+        except CheckFailed as exc:
+            log.warning("run %s not published: %s", d, exc)
+            store.record_failure(d, "checks", str(exc))
     return store
 
 
