@@ -579,3 +579,213 @@ def register_views(spark, star: Star) -> None:
         star.table(dim.table).where("is_current").select(cols).createOrReplaceTempView(
             f"current_{dim.source}"
         )
+
+
+# Reference SQL (DuckDB) for the reports, over the source tables as views. The
+# common part states the warehouse after the last run date without replaying
+# runs: a key's Type 2 values change at a snapshot exactly when its set of
+# distinct tracked tuples differs from the previous snapshot listing it, so the
+# current version is the row of its last change; a department's Type 1 name is
+# the greatest non-NULL name of the last snapshot naming it; the fact is every
+# enrollment received before the last run date bound to those current rows.
+
+WAREHOUSE_CTE = """
+WITH
+st_rows AS (SELECT DISTINCT student_id, first_name, last_name, gender, dob, email, department_id, snapshot_date
+            FROM students WHERE student_id IS NOT NULL),
+st_sets AS (SELECT student_id, snapshot_date,
+                   list_sort(list(DISTINCT concat_ws(chr(31), coalesce(first_name, ''), coalesce(last_name, ''),
+                       coalesce(gender, ''), coalesce(email, ''), coalesce(department_id, '')))) AS tset
+            FROM st_rows GROUP BY student_id, snapshot_date),
+st_changes AS (SELECT student_id, snapshot_date FROM (
+                 SELECT *, lag(tset) OVER (PARTITION BY student_id ORDER BY snapshot_date) AS prev FROM st_sets)
+               WHERE prev IS NULL OR tset <> prev),
+students_current AS (SELECT r.* FROM st_rows r JOIN (SELECT student_id, max(snapshot_date) AS d FROM st_changes
+                     GROUP BY student_id) c ON r.student_id = c.student_id AND r.snapshot_date = c.d),
+co_rows AS (SELECT DISTINCT course_id, course_name, credits, department_id, snapshot_date
+            FROM courses WHERE course_id IS NOT NULL),
+co_sets AS (SELECT course_id, snapshot_date,
+                   list_sort(list(DISTINCT concat_ws(chr(31), coalesce(course_name, ''),
+                       coalesce(CAST(credits AS VARCHAR), ''), coalesce(department_id, '')))) AS tset
+            FROM co_rows GROUP BY course_id, snapshot_date),
+co_changes AS (SELECT course_id, snapshot_date FROM (
+                 SELECT *, lag(tset) OVER (PARTITION BY course_id ORDER BY snapshot_date) AS prev FROM co_sets)
+               WHERE prev IS NULL OR tset <> prev),
+courses_current AS (SELECT r.* FROM co_rows r JOIN (SELECT course_id, max(snapshot_date) AS d FROM co_changes
+                    GROUP BY course_id) c ON r.course_id = c.course_id AND r.snapshot_date = c.d),
+in_rows AS (SELECT DISTINCT instructor_id, instructor_name, department_id, snapshot_date
+            FROM instructors WHERE instructor_id IS NOT NULL),
+in_sets AS (SELECT instructor_id, snapshot_date,
+                   list_sort(list(DISTINCT concat_ws(chr(31), coalesce(instructor_name, ''),
+                       coalesce(department_id, '')))) AS tset
+            FROM in_rows GROUP BY instructor_id, snapshot_date),
+in_changes AS (SELECT instructor_id, snapshot_date FROM (
+                 SELECT *, lag(tset) OVER (PARTITION BY instructor_id ORDER BY snapshot_date) AS prev FROM in_sets)
+               WHERE prev IS NULL OR tset <> prev),
+instructors_current AS (SELECT r.* FROM in_rows r JOIN (SELECT instructor_id, max(snapshot_date) AS d
+                        FROM in_changes GROUP BY instructor_id) c
+                        ON r.instructor_id = c.instructor_id AND r.snapshot_date = c.d),
+dep_named AS (SELECT department_id, snapshot_date, max(department_name) AS department_name FROM departments
+              WHERE department_id IS NOT NULL AND department_name IS NOT NULL GROUP BY department_id, snapshot_date),
+departments_final AS (SELECT department_id, arg_max(department_name, snapshot_date) AS department_name
+                      FROM dep_named GROUP BY department_id),
+last_run AS (SELECT max(snapshot_date) AS d FROM (
+               SELECT snapshot_date FROM departments UNION ALL SELECT snapshot_date FROM courses
+               UNION ALL SELECT snapshot_date FROM instructors UNION ALL SELECT snapshot_date FROM students)),
+fact AS (
+  SELECT e.load_seq, e.enrollment_id, s.student_id, c.course_id, i.instructor_id, e.enrollment_date, e.semester,
+         e.grade, cr.credits, s.department_id AS student_department_id, c.department_id AS course_department_id,
+         i.department_id AS instructor_department_id, c.course_name, i.instructor_name
+  FROM enrollments e
+  JOIN last_run lr ON timezone('UTC', e.received_at) < CAST(lr.d AS TIMESTAMP)
+  JOIN students_current s ON s.student_id = e.student_id
+  JOIN courses_current c ON c.course_id = e.course_id
+  JOIN instructors_current i ON i.instructor_id = e.instructor_id
+  JOIN courses cr ON cr.course_id = e.course_id AND cr.snapshot_date = lr.d
+  WHERE e.enrollment_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+)
+"""
+
+# exact mean of non-NULL credits, rounded half away from zero to two places
+_AVG_CREDITS = """CAST(CASE WHEN count(credits) = 0 THEN NULL ELSE
+    sign(sum(credits)) * ((200 * abs(sum(credits)) + count(credits)) // (2 * count(credits))) / 100.0 END
+    AS DECIMAL(10,2))"""
+
+_BANDS = """CAST(count(*) FILTER (WHERE grade IN ('A+', 'A', 'A-')) AS BIGINT) AS grade_a_count,
+    CAST(count(*) FILTER (WHERE grade IN ('B+', 'B', 'B-')) AS BIGINT) AS grade_b_count,
+    CAST(count(*) FILTER (WHERE grade IN ('C+', 'C', 'C-')) AS BIGINT) AS grade_c_count"""
+
+DEPARTMENT_SUMMARY_SQL = WAREHOUSE_CTE + f"""
+SELECT f.student_department_id AS department_id, d.department_name,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT f.student_id) AS BIGINT) AS unique_students,
+       CAST(count(DISTINCT f.course_id) AS BIGINT) AS unique_courses,
+       {_AVG_CREDITS} AS avg_credits,
+       {_BANDS}
+FROM fact f JOIN departments_final d ON d.department_id = f.student_department_id
+GROUP BY f.student_department_id, d.department_name
+ORDER BY total_enrollments DESC
+"""
+
+COURSE_PERFORMANCE_SQL = WAREHOUSE_CTE + f"""
+SELECT f.course_id, f.course_name, f.course_department_id,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT f.student_id) AS BIGINT) AS unique_students,
+       CAST(count(DISTINCT f.instructor_id) AS BIGINT) AS unique_instructors,
+       {_AVG_CREDITS} AS avg_credits,
+       {_BANDS},
+       min(f.enrollment_date) AS first_enrollment, max(f.enrollment_date) AS last_enrollment
+FROM fact f JOIN departments_final d ON d.department_id = f.course_department_id
+GROUP BY f.course_id, f.course_name, f.course_department_id
+ORDER BY total_enrollments DESC
+"""
+
+MONTHLY_TRENDS_SQL = WAREHOUSE_CTE + f"""
+SELECT CAST(year(enrollment_date) AS INTEGER) AS year, CAST(month(enrollment_date) AS INTEGER) AS month,
+       monthname(enrollment_date) AS month_name, CAST(quarter(enrollment_date) AS INTEGER) AS quarter,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT student_id) AS BIGINT) AS unique_students,
+       CAST(count(DISTINCT course_id) AS BIGINT) AS unique_courses,
+       {_AVG_CREDITS} AS avg_credits
+FROM fact GROUP BY ALL ORDER BY year, month
+"""
+
+INSTRUCTOR_WORKLOAD_SQL = WAREHOUSE_CTE + """
+SELECT f.instructor_id, f.instructor_name, f.instructor_department_id,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT f.course_id) AS BIGINT) AS unique_courses,
+       CAST(count(DISTINCT f.student_id) AS BIGINT) AS unique_students,
+       min(f.enrollment_date) AS first_enrollment, max(f.enrollment_date) AS last_enrollment
+FROM fact f JOIN departments_final d ON d.department_id = f.instructor_department_id
+GROUP BY f.instructor_id, f.instructor_name, f.instructor_department_id
+ORDER BY total_enrollments DESC
+"""
+
+WEEKDAY_ENROLLMENT_PATTERN_SQL = WAREHOUSE_CTE + """
+SELECT CAST(dayofweek(enrollment_date) AS INTEGER) AS day_of_week, dayname(enrollment_date) AS day_name,
+       dayofweek(enrollment_date) IN (0, 6) AS is_weekend,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST((20000 * count(*) + (SELECT count(*) FROM fact)) // (2 * (SELECT count(*) FROM fact)) / 100.0
+            AS DECIMAL(10,2)) AS share_pct
+FROM fact GROUP BY ALL ORDER BY day_of_week
+"""
+
+GRADE_PIVOT_BY_SEMESTER_SQL = WAREHOUSE_CTE + """
+SELECT semester,
+       CAST(count(*) FILTER (WHERE grade = 'A+') AS BIGINT) AS a_plus,
+       CAST(count(*) FILTER (WHERE grade = 'A') AS BIGINT) AS a,
+       CAST(count(*) FILTER (WHERE grade = 'A-') AS BIGINT) AS a_minus,
+       CAST(count(*) FILTER (WHERE grade = 'B+') AS BIGINT) AS b_plus,
+       CAST(count(*) FILTER (WHERE grade = 'B') AS BIGINT) AS b,
+       CAST(count(*) FILTER (WHERE grade = 'B-') AS BIGINT) AS b_minus,
+       CAST(count(*) FILTER (WHERE grade = 'C+') AS BIGINT) AS c_plus,
+       CAST(count(*) FILTER (WHERE grade = 'C') AS BIGINT) AS c,
+       CAST(count(*) FILTER (WHERE grade = 'C-') AS BIGINT) AS c_minus,
+       CAST(count(*) FILTER (WHERE grade = 'F') AS BIGINT) AS f,
+       CAST(count(*) FILTER (WHERE grade IS NOT NULL AND grade NOT IN
+            ('A+', 'A', 'A-', 'B+', 'B', 'B-', 'C+', 'C', 'C-', 'F')) AS BIGINT) AS other,
+       CAST(count(*) FILTER (WHERE grade IS NULL) AS BIGINT) AS ungraded
+FROM fact GROUP BY semester
+"""
+
+CROSS_DEPARTMENT_ENROLLMENTS_SQL = WAREHOUSE_CTE + """
+SELECT student_department_id, CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(*) FILTER (WHERE student_department_id IS NOT NULL AND course_department_id IS NOT NULL
+                             AND student_department_id <> course_department_id) AS BIGINT) AS cross_department,
+       CAST((20000 * count(*) FILTER (WHERE student_department_id IS NOT NULL AND course_department_id IS NOT NULL
+                                     AND student_department_id <> course_department_id) + count(*))
+            // (2 * count(*)) / 10000.0 AS DECIMAL(10,4)) AS cross_share
+FROM fact GROUP BY student_department_id
+"""
+
+STUDENT_TERM_CREDIT_LOAD_SQL = WAREHOUSE_CTE + """
+SELECT student_id, CAST(year(enrollment_date) AS INTEGER) AS year, semester,
+       CAST(count(*) AS BIGINT) AS enrollments, CAST(sum(credits) AS BIGINT) AS total_credits
+FROM fact GROUP BY ALL
+"""
+
+REPEAT_COURSE_TAKERS_SQL = WAREHOUSE_CTE + """
+SELECT student_id, course_id, CAST(count(DISTINCT enrollment_id) AS BIGINT) AS attempts,
+       min(enrollment_date) AS first_date, max(enrollment_date) AS last_date
+FROM fact GROUP BY student_id, course_id HAVING count(DISTINCT enrollment_id) >= 2
+"""
+
+DEPARTMENT_ROLLUP_SQL = WAREHOUSE_CTE + """
+SELECT CAST(grouping(student_department_id) + grouping(course_id) AS INTEGER) AS grouping_level,
+       student_department_id AS department_id, course_id,
+       CAST(count(*) AS BIGINT) AS total_enrollments, CAST(count(DISTINCT student_id) AS BIGINT) AS unique_students
+FROM fact GROUP BY ROLLUP (student_department_id, course_id)
+"""
+
+STUDENTS_WITHOUT_ENROLLMENTS_SQL = WAREHOUSE_CTE + """
+SELECT s.student_id, s.department_id, s.snapshot_date AS effective_date
+FROM students_current s WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.student_id = s.student_id)
+"""
+
+UNMATCHED_ENROLLMENTS_SQL = WAREHOUSE_CTE + """
+SELECT e.load_seq, e.enrollment_id,
+       CASE WHEN s.student_id IS NULL THEN 'student'
+            WHEN c.course_id IS NULL THEN 'course'
+            WHEN i.instructor_id IS NULL THEN 'instructor'
+            WHEN e.enrollment_date IS NULL OR e.enrollment_date < DATE '2024-01-01'
+                 OR e.enrollment_date > DATE '2026-12-31' THEN 'date'
+            ELSE 'course_snapshot' END AS reason
+FROM enrollments e
+JOIN last_run lr ON timezone('UTC', e.received_at) < CAST(lr.d AS TIMESTAMP)
+LEFT JOIN students_current s ON s.student_id = e.student_id
+LEFT JOIN courses_current c ON c.course_id = e.course_id
+LEFT JOIN instructors_current i ON i.instructor_id = e.instructor_id
+WHERE s.student_id IS NULL OR c.course_id IS NULL OR i.instructor_id IS NULL
+   OR e.enrollment_date IS NULL OR e.enrollment_date < DATE '2024-01-01' OR e.enrollment_date > DATE '2026-12-31'
+   OR NOT EXISTS (SELECT 1 FROM courses cr WHERE cr.course_id = e.course_id AND cr.snapshot_date = lr.d)
+"""
+
+QUARTERLY_COMPARISON_SQL = WAREHOUSE_CTE + """,
+q AS (SELECT CAST(year(enrollment_date) AS INTEGER) AS year, CAST(quarter(enrollment_date) AS INTEGER) AS quarter,
+             CAST(count(*) AS BIGINT) AS total_enrollments, CAST(count(DISTINCT student_id) AS BIGINT) AS unique_students
+      FROM fact GROUP BY ALL)
+SELECT q.year, q.quarter, q.total_enrollments, q.unique_students, p.total_enrollments AS prior_year_total,
+       q.total_enrollments - p.total_enrollments AS yoy_change
+FROM q LEFT JOIN q p ON p.year = q.year - 1 AND p.quarter = q.quarter
+ORDER BY q.year, q.quarter
+"""
