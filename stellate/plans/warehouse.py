@@ -158,11 +158,30 @@ class Manifest:
     failures: dict[str, str] = field(default_factory=dict)
 
 
+def _load_code_digest() -> str:
+    """Digest of the modules that decide what a load writes.
+
+    Stored state is only resumed by the same load rules: a changed merge, key
+    or fact rule starts a warehouse of its own.
+    """
+    from stellate.functions import dates, measures
+    from stellate.operators import facts, keys, scd
+    from stellate.sources import tables
+
+    h = hashlib.sha1()
+    for mod in (model, dates, measures, facts, keys, scd, tables):
+        with open(mod.__file__, "rb") as fh:
+            h.update(fh.read())
+    with open(__file__, "rb") as fh:
+        h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
 def default_root(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse root for one source folder under the session's checkpoint folder."""
+    """Warehouse root for one source folder (and load code) under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/stellate-warehouse/{digest}"
+    return f"{base.rstrip('/')}/stellate-warehouse/{_load_code_digest()}/{digest}"
 
 
 class WarehouseStore:

@@ -17,11 +17,11 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 
@@ -37,8 +37,8 @@ def small_dir(data_dir) -> str:
 
 
 @pytest.fixture(scope="session")
-def loaded_store(spark, small_dir, tmp_path_factory):
-    """The warehouse of the smallest sample, loaded once for the session."""
-    from stellate.plans.warehouse import full_load
+def loaded_store(spark, small_dir):
+    """The warehouse of the smallest sample, loaded once for the session where the jobs look for it."""
+    from stellate.plans.published import published_store
 
-    return full_load(spark, small_dir, str(tmp_path_factory.mktemp("warehouse")))
+    return published_store(spark, small_dir)
