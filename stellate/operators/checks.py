@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellate.model import Dimension
 
@@ -37,43 +38,66 @@ def null_counts(tables: Mapping[str, DataFrame], required: Mapping[str, Sequence
     return _union(frames)
 
 
+def _label(tag: Column, names: Sequence[str]) -> Column:
+    """The name at position ``tag`` of ``names`` (tags keep shuffled rows narrow)."""
+    out = F.lit(None).cast("string")
+    for i, name in enumerate(names):
+        out = F.when(tag == i, F.lit(name)).otherwise(out)
+    return out
+
+
 def duplicate_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Values that occur more than once: ``table_name, column_name, key_value, occurrences``."""
+    """Values that occur more than once: ``table_name, column_name, key_value, occurrences``.
+
+    All checked columns go through one aggregation: each row carries a small
+    tag for its column and the value, integral values as numbers and others as
+    text, so one shuffle serves every column and partial counts are combined
+    on the map side.
+    """
     frames = []
-    for name, col in columns:
+    for i, (name, col) in enumerate(columns):
+        df = tables[name]
+        integral = isinstance(df.schema[col].dataType, (T.LongType, T.IntegerType, T.ShortType))
         frames.append(
-            tables[name]
-            .where(F.col(col).isNotNull())
-            .groupBy(col)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit(col).alias("column_name"),
-                F.col(col).cast("string").alias("key_value"),
-                "occurrences",
+            df.where(F.col(col).isNotNull()).select(
+                F.lit(i).alias("_tag"),
+                (F.col(col).cast("long") if integral else F.lit(None).cast("long")).alias("_num"),
+                (F.lit(None).cast("string") if integral else F.col(col).cast("string")).alias("_text"),
             )
         )
-    return _union(frames)
+    tag = F.col("_tag")
+    return (
+        _union(frames)
+        .groupBy("_tag", "_num", "_text")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+        .select(
+            _label(tag, [name for name, _ in columns]).alias("table_name"),
+            _label(tag, [col for _, col in columns]).alias("column_name"),
+            F.coalesce(F.col("_text"), F.col("_num").cast("string")).alias("key_value"),
+            "occurrences",
+        )
+    )
 
 
 def multiple_current(tables: Mapping[str, DataFrame], dims: Sequence[Dimension]) -> DataFrame:
-    """Natural keys with more than one open version: ``table_name, key_value, current_versions``."""
-    frames = []
-    for dim in dims:
-        frames.append(
-            tables[dim.table]
-            .where(F.col("is_current"))
-            .groupBy(dim.natural)
-            .agg(F.count(F.lit(1)).alias("current_versions"))
-            .where(F.col("current_versions") > 1)
-            .select(
-                F.lit(dim.table).alias("table_name"),
-                F.col(dim.natural).cast("string").alias("key_value"),
-                "current_versions",
-            )
-        )
-    return _union(frames)
+    """Natural keys with more than one open version: ``table_name, key_value, current_versions``.
+
+    One aggregation over the open versions of all the dimensions.
+    """
+    frames = [
+        tables[dim.table]
+        .where(F.col("is_current"))
+        .select(F.lit(i).alias("_tag"), F.col(dim.natural).cast("string").alias("key_value"))
+        for i, dim in enumerate(dims)
+    ]
+    return (
+        _union(frames)
+        .groupBy("_tag", "key_value")
+        .agg(F.count(F.lit(1)).alias("current_versions"))
+        .where(F.col("current_versions") > 1)
+        .select(_label(F.col("_tag"), [d.table for d in dims]).alias("table_name"), "key_value", "current_versions")
+    )
 
 
 def missing_references(
@@ -81,17 +105,38 @@ def missing_references(
     tables: Mapping[str, DataFrame],
     references: Sequence[tuple[str, str, str]],
 ) -> DataFrame:
-    """Per fact reference, fact rows whose key is NULL or matches no dimension row."""
-    frames = []
-    for col, target, key in references:
-        keys = tables[target].select(F.col(key).alias(col)).distinct().withColumn("_hit", F.lit(True))
-        frames.append(
-            fact.select(col)
-            .join(keys, col, "left")
-            .agg(F.count_if(F.col("_hit").isNull()).cast("long").alias("missing_rows"))
-            .select(F.lit(col).alias("reference"), "missing_rows")
-        )
-    return _union(frames)
+    """Per fact reference, fact rows whose key is NULL or matches no dimension row.
+
+    The fact is read once: its reference columns are counted per distinct
+    value (a map-side partial aggregate, so the shuffle carries distinct keys,
+    not fact rows), then joined with the keys of all the dimensions at once.
+    """
+    spark = fact.sparkSession
+    refs = [F.struct(F.lit(i).alias("_ref"), F.col(col).cast("long").alias("_v")) for i, (col, _, _) in enumerate(references)]
+    per_value = (
+        fact.select(F.explode(F.array(*refs)).alias("_r"))
+        .select("_r._ref", "_r._v")
+        .groupBy("_ref", "_v")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    keys = _union(
+        [
+            tables[target].select(F.lit(i).alias("_ref"), F.col(key).cast("long").alias("_v"))
+            for i, (_, target, key) in enumerate(references)
+        ]
+    ).distinct().withColumn("_hit", F.lit(True))
+    missing = (
+        per_value.join(keys, ["_ref", "_v"], "left")
+        .where(F.col("_hit").isNull())
+        .select("_ref", "_rows")
+    )
+    zeros = spark.createDataFrame([(i, 0) for i in range(len(references))], "_ref int, _rows long")
+    return (
+        missing.unionByName(zeros)
+        .groupBy("_ref")
+        .agg(F.sum("_rows").cast("long").alias("missing_rows"))
+        .select(_label(F.col("_ref"), [col for col, _, _ in references]).alias("reference"), "missing_rows")
+    )
 
 
 def version_stats(tables: Mapping[str, DataFrame], dims: Sequence[Dimension]) -> DataFrame:

@@ -52,11 +52,20 @@ def assign_keys_counted(
         spread = df.repartition(*[F.col(c) for c in order_by])
     else:
         spread = df.repartition(partitions, *[F.col(c) for c in order_by])
-    numbered = (
-        spread.sortWithinPartitions(*cols)
-        .withColumn("_kid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    stable = spread.sortWithinPartitions(*cols).checkpoint(eager=True)
+    return number_stable(stable, key, start)
+
+
+def number_stable(stable: DataFrame, key: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number the rows of a checkpointed DataFrame ``start + 1, start + 2, ...``.
+
+    ``stable`` must read back the same rows in the same partitions and order
+    every time (a reliable checkpoint does), so the numbering is fixed. Rows
+    are numbered in partition order and, inside a partition, in stored order.
+    Returns the numbered rows and their count.
+    """
+    spark = stable.sparkSession
+    numbered = stable.withColumn("_kid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_kid"), _POSITION_BITS)
     pos = F.col("_kid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = numbered.groupBy(part.alias("_part")).agg((F.max(pos) + 1).alias("_size")).collect()
@@ -65,7 +74,8 @@ def assign_keys_counted(
         offsets.append((int(r["_part"]), running))
         running += int(r["_size"])
     if not offsets:
-        return numbered.drop("_kid").withColumn(key, F.lit(None).cast("long")), 0
+        return stable.withColumn(key, F.lit(None).cast("long")), 0
+    # one row per non-empty partition: bounded by the partition count, not the data
     offset_df = spark.createDataFrame(offsets, "_part long, _offset long")
     out = numbered.withColumn("_part", part).join(F.broadcast(offset_df), "_part")
     keyed = out.withColumn(key, (F.lit(start) + F.col("_offset") + pos + 1).cast("long")).drop(

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from stellate.functions.measures import all_same_text
 from stellate.model import Dimension
-from stellate.operators.keys import assign_keys, assign_keys_counted
+from stellate.operators.keys import assign_keys, number_stable
+from stellate.session import ensure_checkpoint_dir
 
 AUDIT = ("is_active", "created_at", "updated_at")
 VERSION = ("effective_date", "expiry_date", "is_current")
@@ -81,14 +82,65 @@ def classify_changes(open_versions: DataFrame, snapshot_rows: DataFrame, dim: Di
     return per_key.select(k, change.alias("change_type"), "rows")
 
 
+# Column telling open rows from rows closed by a run in :attr:`Type2Step.rows`.
+STATE = "version_state"
+
+
 @dataclass
 class Type2Step:
-    """Result of merging one snapshot into a Type 2 dimension."""
+    """Result of merging one snapshot into a Type 2 dimension.
+
+    ``rows`` holds every row the run writes: the open versions after the run
+    (``version_state = 'open'``) and the versions it closes (``'closed'``), so
+    both can be written by one job, for example partitioned by that column.
+    """
 
-    open: DataFrame  # open versions after the run
-    closed: DataFrame  # versions closed by this run
+    rows: DataFrame
     opened_count: int
 
+    @property
+    def open(self) -> DataFrame:
+        """Open versions after the run."""
+        return self.rows.where(F.col(STATE) == "open").drop(STATE)
+
+    @property
+    def closed(self) -> DataFrame:
+        """Versions closed by the run."""
+        return self.rows.where(F.col(STATE) == "closed").drop(STATE)
+
+
+def opening_rows(open_versions: DataFrame, snapshot_rows: DataFrame, dim: Dimension) -> DataFrame:
+    """Distinct snapshot rows that open a version, plus the rows of NULL keys.
+
+    Columns: the dimension's attributes, ``_change`` ('new', 'changed' or
+    'null_key') and ``_rows`` (distinct snapshot rows of the key). The
+    snapshot is hash-partitioned on the natural key once: the de-duplication,
+    the join with the open versions and the per-key window all reuse that
+    partitioning, so only the open versions are shuffled besides.
+    """
+    k = dim.natural
+    snap = snapshot_rows.select([F.col(c).cast(t).alias(c) for c, t in dim.types.items()])
+    snap = snap.repartition(F.col(k)).distinct()
+    o = open_versions.select(
+        F.col(k), F.lit(True).alias("_open"), *[F.col(c).alias(f"_o_{c}") for c in dim.tracked]
+    )
+    same = all_same_text([(F.col(c), F.col(f"_o_{c}")) for c in dim.tracked])
+    per_key = Window.partitionBy(k)
+    tagged = snap.join(o, k, "left").select(
+        *[F.col(c) for c in dim.attributes],
+        F.max(F.col("_open").isNotNull()).over(per_key).alias("_has_open"),
+        F.max(F.col("_open").isNotNull() & ~same).over(per_key).alias("_differs"),
+        F.count(F.lit(1)).over(per_key).alias("_rows"),
+    )
+    change = (
+        F.when(F.col(k).isNull(), F.lit("null_key"))
+        .when(~F.col("_has_open"), F.lit("new"))
+        .when(F.col("_differs"), F.lit("changed"))
+    )
+    return tagged.select(*[F.col(c) for c in dim.attributes], change.alias("_change"), "_rows").where(
+        F.col("_change").isNotNull()
+    )
+
 
 def scd2_merge(
     open_versions: DataFrame,
@@ -97,20 +149,35 @@ def scd2_merge(
     run_date: dt.date,
     run_ts: dt.datetime,
     max_key: int,
+    broadcast_limit: int = 2_000_000,
 ) -> Type2Step:
     """Merge one snapshot into the open versions of a Type 2 dimension.
 
     Raises :class:`LoadConflict` on a NULL key or a key that would get two
-    open versions. New surrogate keys continue from ``max_key`` in natural-key
-    order.
+    open versions. New surrogate keys continue from ``max_key``, in natural-key
+    order within each partition of the checkpointed opening rows.
+
+    The opening rows are computed once and checkpointed (they are usually a
+    small share of the snapshot); the conflict check, the key numbering and
+    the final rows all read that checkpoint. The keys that close are
+    broadcast to the open versions when there are at most ``broadcast_limit``
+    of them, otherwise joined by a shuffle.
     """
     k = dim.natural
-    snap = distinct_snapshot(snapshot_rows, dim)
-    status = classify_changes(open_versions, snap, dim).where(F.col("change_type") != "unchanged")
+    ensure_checkpoint_dir(open_versions.sparkSession)
+    opening = (
+        opening_rows(open_versions, snapshot_rows, dim)
+        .sortWithinPartitions(F.col(k).asc_nulls_first())
+        .checkpoint(eager=True)
+    )
     problems = (
-        snap.where(F.col(k).isNull())
-        .select(F.lit("null key").alias("problem"), F.lit(None).cast("string").alias("key"))
-        .union(status.where(F.col("rows") > 1).select(F.lit("two open versions"), F.col(k)))
+        opening.where((F.col("_change") == "null_key") | (F.col("_rows") > 1))
+        .select(
+            F.when(F.col("_change") == "null_key", F.lit("null key"))
+            .otherwise(F.lit("two open versions"))
+            .alias("problem"),
+            F.col(k).alias("key"),
+        )
         .limit(5)
         .collect()
     )
@@ -118,11 +185,8 @@ def scd2_merge(
         detail = ", ".join(f"{p['problem']} {p['key']!r}" for p in problems)
         raise LoadConflict(f"{dim.table} on {run_date}: {detail}")
 
-    changed_keys = status.where(F.col("change_type") == "changed").select(k)
-    opening_keys = status.select(k)
-    opening = snap.join(opening_keys, k, "left_semi")
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    keyed, opened_count = assign_keys_counted(opening, [k], dim.surrogate, start=max_key)
+    keyed, opened_count = number_stable(opening, dim.surrogate, start=max_key)
     opened = keyed.select(
         F.col(dim.surrogate),
         *[F.col(c) for c in dim.attributes],
@@ -132,18 +196,22 @@ def scd2_merge(
         F.lit(True).alias("is_active"),
         ts.alias("created_at"),
         ts.alias("updated_at"),
+        F.lit("open").alias(STATE),
     )
-    closed = (
-        open_versions.join(changed_keys, k, "left_semi")
-        .withColumn("expiry_date", F.lit(run_date))
-        .withColumn("is_current", F.lit(False))
-        .withColumn("updated_at", ts)
-        .select(type2_columns(dim))
+    closing = opening.where(F.col("_change") == "changed").select(k, F.lit(True).alias("_close"))
+    if opened_count <= broadcast_limit:
+        closing = F.broadcast(closing)
+    close = F.coalesce(F.col("_close"), F.lit(False))
+    on_close = {"expiry_date": F.lit(run_date), "is_current": F.lit(False), "updated_at": ts}
+    kept_or_closed = open_versions.join(closing, k, "left").select(
+        *[
+            F.when(close, on_close[c]).otherwise(F.col(c)).alias(c) if c in on_close else F.col(c)
+            for c in type2_columns(dim)
+        ],
+        F.when(close, F.lit("closed")).otherwise(F.lit("open")).alias(STATE),
     )
-    staying = open_versions.join(changed_keys, k, "left_anti").select(type2_columns(dim))
     return Type2Step(
-        open=staying.unionByName(opened.select(type2_columns(dim))),
-        closed=closed,
+        rows=kept_or_closed.unionByName(opened.select(*type2_columns(dim), STATE)),
         opened_count=opened_count,
     )
 

@@ -41,7 +41,7 @@ from stellate import model
 from stellate.functions.dates import calendar
 from stellate.operators import checks
 from stellate.operators.facts import bind_fact, course_lookup, with_row_keys
-from stellate.operators.scd import LoadConflict, scd1_merge, scd2_merge, type1_columns, type2_columns
+from stellate.operators.scd import STATE, LoadConflict, scd1_merge, scd2_merge, type1_columns, type2_columns
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
 from stellate.sources.tables import feed_before, read_table, run_dates, snapshot
 
@@ -376,10 +376,24 @@ def run_load(
         step = scd2_merge(
             store.read_open(prev, dim), staged[dim.source], dim, run_date, run_ts, max_keys.get(dim.table, 0)
         )
-        open_path = f"{folder}/{dim.table}/open"
-        closed_path = f"{folder}/{dim.table}/closed"
-        open_n = _write_counted(step.open, open_path)
-        closed_n = _write_counted(step.closed, closed_path)
+        # open and closed rows leave in one job, one folder per state
+        table_path = f"{folder}/{dim.table}"
+        obs = Observation()
+        step.rows.observe(
+            obs,
+            F.count_if(F.col(STATE) == "open").alias("open"),
+            F.count_if(F.col(STATE) == "closed").alias("closed"),
+        ).write.mode("errorifexists").partitionBy(STATE).parquet(table_path)
+        try:
+            open_n, closed_n = int(obs.get["open"]), int(obs.get["closed"])
+        except Exception:
+            # the optimizer can drop the observation when the plan folds to an empty relation
+            agg = spark.read.parquet(table_path).agg(
+                F.count_if(F.col(STATE) == "open"), F.count_if(F.col(STATE) == "closed")
+            ).first()
+            open_n, closed_n = int(agg[0] or 0), int(agg[1] or 0)
+        open_path = f"{table_path}/{STATE}=open" if open_n else None
+        closed_path = f"{table_path}/{STATE}=closed"
         prev_rows = prev.counts.get(f"{dim.table}.rows", 0) if prev else 0
         return {
             "table": dim.table,
@@ -420,12 +434,20 @@ def run_load(
             failures[dim.table] = str(exc)
             return keep_previous(dim)
 
+    def build_calendar() -> int:
+        return _write_counted(calendar(spark, calendar_start, calendar_end).coalesce(1), cal_path)
+
+    # The four dimension merges and the calendar are independent: submit their
+    # Spark jobs from parallel threads so small jobs overlap instead of queueing.
     failures: dict[str, str] = {}
-    with ThreadPoolExecutor(max_workers=len(model.DIMENSIONS)) as pool:
+    cal_path = f"{folder}/{model.CALENDAR_TABLE}"
+    with ThreadPoolExecutor(max_workers=len(model.DIMENSIONS) + 1) as pool:
+        cal_future = pool.submit(build_calendar)
         futures = [pool.submit(guarded, model.DEPARTMENTS, merge_departments)] + [
             pool.submit(guarded, d, lambda d=d: merge_type2(d)) for d in model.TYPE2
         ]
         results = [f.result() for f in futures]
+        cal_n = cal_future.result()
     for r in results:
         counts.update(r["counts"])
         max_keys[r["table"]] = r["max_key"]
@@ -436,22 +458,18 @@ def run_load(
             closed_paths[f"{r['table']}|{run_date.isoformat()}|{attempt}"] = r["closed_path"]
         history = sorted(p for k, p in closed_paths.items() if k.startswith(f"{r['table']}|"))
         paths[r["table"]] = [r["open_path"], *history] if r["open_path"] else []
-    steps.done("dimensions")
-
-    # calendar
-    cal_path = f"{folder}/{model.CALENDAR_TABLE}"
-    cal_n = _write_counted(calendar(spark, calendar_start, calendar_end).coalesce(1), cal_path)
     paths[model.CALENDAR_TABLE] = [cal_path]
     counts[f"{model.CALENDAR_TABLE}.rows"] = cal_n
     counts[f"{model.CALENDAR_TABLE}.current_rows"] = cal_n
-    steps.done(model.CALENDAR_TABLE)
+    steps.done("dimensions and calendar")
 
     # fact: staged enrollments bound to the open versions just written
     m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
+    staged_obs = Observation()
     fact = bind_fact(
-        feed,
+        feed.observe(staged_obs, F.count(F.lit(1)).alias("rows")),
         opens[model.STUDENTS.table],
         opens[model.INSTRUCTORS.table],
         lookup,
@@ -461,9 +479,13 @@ def run_load(
         courses_rows=counts[f"{model.COURSES.table}.current_rows"],
     )
     fact_path = f"{folder}/{model.FACT_TABLE}"
+    # the staged rows are counted while the fact is written, in the same pass over the feed
     fact_n = _write_counted(with_row_keys(fact, "enrollment_sk").select(*model.FACT_COLUMNS), fact_path)
+    try:
+        staged_n = int(staged_obs.get["rows"])
+    except Exception:
+        staged_n = feed.count()
     paths[model.FACT_TABLE] = [fact_path]
-    staged_n = feed.count()
     counts[f"{model.FACT_TABLE}.rows"] = fact_n
     counts[f"{model.FACT_TABLE}.current_rows"] = fact_n
     counts["staged.enrollments"] = staged_n
