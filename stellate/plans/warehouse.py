@@ -463,8 +463,12 @@ def run_load(
     counts[f"{model.CALENDAR_TABLE}.current_rows"] = cal_n
     steps.done("dimensions and calendar")
 
-    # fact: staged enrollments bound to the open versions just written
+    # fact: staged enrollments bound to the open versions just written; the
+    # checks of the dimensions and the calendar run meanwhile
     m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
+    settled = [t for t in model.WAREHOUSE_TABLES if t != model.FACT_TABLE]
+    check_pool = ThreadPoolExecutor(max_workers=1)
+    dims_checked = check_pool.submit(verify, store, m, settled)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
     staged_obs = Observation()
@@ -491,7 +495,11 @@ def run_load(
     counts["staged.enrollments"] = staged_n
     counts["dropped.enrollments"] = max(staged_n - fact_n, 0)
     steps.done(model.FACT_TABLE)
-    verify(store, m)
+    try:
+        verify(store, m, [model.FACT_TABLE])
+        dims_checked.result()
+    finally:
+        check_pool.shutdown(wait=True)
     steps.done("checks")
     if publish:
         store.publish(m)
@@ -499,34 +507,46 @@ def run_load(
     return m
 
 
-def check_results(store: WarehouseStore, m: Manifest) -> dict[str, DataFrame]:
-    """The four pre-publish checks on the tables of manifest ``m``."""
-    tables = store.tables(m)
-    return {
-        "not_null": checks.null_counts(tables, model.REQUIRED_COLUMNS),
-        "unique": checks.duplicate_values(tables, model.UNIQUE_COLUMNS),
-        "one_current": checks.multiple_current(tables, model.TYPE2),
-        "references": checks.missing_references(tables[model.FACT_TABLE], tables, model.FACT_REFERENCES),
-    }
-
+def check_results(
+    store: WarehouseStore, m: Manifest, tables: list[str] | tuple[str, ...] = model.WAREHOUSE_TABLES
+) -> dict[str, DataFrame]:
+    """The four pre-publish checks on the tables of manifest ``m``.
 
-def verify(store: WarehouseStore, m: Manifest) -> None:
-    """Raise :class:`CheckFailed` unless every check is clean (one Spark job for all four)."""
-    res = check_results(store, m)
-    found = (
-        res["not_null"].where("null_count > 0").select(F.lit("NULL in a required column").alias("problem"))
-        .unionByName(res["unique"].select(F.lit("repeated key").alias("problem")))
-        .unionByName(res["one_current"].select(F.lit("several open versions").alias("problem")))
-        .unionByName(
-            res["references"].where("missing_rows > 0").select(
-                F.lit("fact reference without a dimension row").alias("problem")
-            )
-        )
-        .distinct()
-        .collect()
-    )
-    if found:
-        bad = sorted(r["problem"] for r in found)
+    ``tables`` limits the checks to some tables; the reference check runs
+    when the fact is among them.
+    """
+    data = store.tables(m)
+    dims = [d for d in model.TYPE2 if d.table in tables]
+    out = {
+        "not_null": checks.null_counts(data, {t: c for t, c in model.REQUIRED_COLUMNS.items() if t in tables}),
+        "unique": checks.duplicate_values(data, [(t, c) for t, c in model.UNIQUE_COLUMNS if t in tables]),
+    }
+    if dims:
+        out["one_current"] = checks.multiple_current(data, dims)
+    if model.FACT_TABLE in tables:
+        out["references"] = checks.missing_references(data[model.FACT_TABLE], data, model.FACT_REFERENCES)
+    return out
+
+
+_PROBLEMS = {
+    "not_null": ("null_count > 0", "NULL in a required column"),
+    "unique": (None, "repeated key"),
+    "one_current": (None, "several open versions"),
+    "references": ("missing_rows > 0", "fact reference without a dimension row"),
+}
+
+
+def verify(
+    store: WarehouseStore, m: Manifest, tables: list[str] | tuple[str, ...] = model.WAREHOUSE_TABLES
+) -> None:
+    """Raise :class:`CheckFailed` unless every check on ``tables`` is clean (one Spark job)."""
+    found = None
+    for name, df in check_results(store, m, tables).items():
+        cond, problem = _PROBLEMS[name]
+        part = (df.where(cond) if cond else df).select(F.lit(problem).alias("problem"))
+        found = part if found is None else found.unionByName(part)
+    bad = sorted({r["problem"] for r in found.distinct().collect()})
+    if bad:
         raise CheckFailed(f"run {m.run_date} not published: {', '.join(bad)}")
 
 
