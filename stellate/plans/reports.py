@@ -789,3 +789,109 @@ SELECT q.year, q.quarter, q.total_enrollments, q.unique_students, p.total_enroll
 FROM q LEFT JOIN q p ON p.year = q.year - 1 AND p.quarter = q.quarter
 ORDER BY q.year, q.quarter
 """
+
+_COURSE_TOTALS = """,
+course_totals AS (
+  SELECT f.course_id, f.course_name, f.course_department_id, CAST(count(*) AS BIGINT) AS total_enrollments,
+         CAST(count(*) FILTER (WHERE grade IN ('A+', 'A', 'A-')) AS BIGINT) AS grade_a_count
+  FROM fact f JOIN departments_final d ON d.department_id = f.course_department_id
+  GROUP BY f.course_id, f.course_name, f.course_department_id)
+"""
+
+TOP_COURSES_PER_DEPARTMENT_SQL = WAREHOUSE_CTE + _COURSE_TOTALS + """
+SELECT course_department_id, course_id, course_name, total_enrollments, rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY course_department_id ORDER BY total_enrollments DESC) AS INTEGER) AS rank
+  FROM course_totals) WHERE rank <= 3
+"""
+
+TOP_COURSES_SQL = WAREHOUSE_CTE + _COURSE_TOTALS + """
+SELECT course_id, course_name, total_enrollments FROM course_totals
+ORDER BY total_enrollments DESC, course_id LIMIT 5
+"""
+
+LABELLED_COURSE_SUCCESS_SQL = WAREHOUSE_CTE + _COURSE_TOTALS + """
+SELECT c.course_id, c.course_name, d.department_name, c.total_enrollments, c.grade_a_count,
+       CAST((20000 * c.grade_a_count + c.total_enrollments) // (2 * c.total_enrollments) / 100.0
+            AS DECIMAL(10,2)) AS success_rate
+FROM course_totals c JOIN departments_final d ON d.department_id = c.course_department_id
+"""
+
+_DEPARTMENT_TOTALS = """,
+department_totals AS (
+  SELECT f.student_department_id AS department_id, d.department_name, CAST(count(*) AS BIGINT) AS total_enrollments,
+         CAST(count(*) FILTER (WHERE grade IN ('A+', 'A', 'A-')) AS BIGINT) AS grade_a_count,
+         CAST(count(*) FILTER (WHERE grade IN ('B+', 'B', 'B-')) AS BIGINT) AS grade_b_count,
+         CAST(count(*) FILTER (WHERE grade IN ('C+', 'C', 'C-')) AS BIGINT) AS grade_c_count
+  FROM fact f JOIN departments_final d ON d.department_id = f.student_department_id
+  GROUP BY f.student_department_id, d.department_name)
+"""
+
+DEPARTMENT_DISTRIBUTION_SQL = WAREHOUSE_CTE + _DEPARTMENT_TOTALS + """
+SELECT department_name, CAST(sum(total_enrollments) AS BIGINT) AS enrollments
+FROM department_totals GROUP BY department_name
+"""
+
+GRADE_DISTRIBUTION_SQL = WAREHOUSE_CTE + _DEPARTMENT_TOTALS + """
+SELECT department_name, CAST(sum(grade_a_count) AS BIGINT) AS grade_a, CAST(sum(grade_b_count) AS BIGINT) AS grade_b,
+       CAST(sum(grade_c_count) AS BIGINT) AS grade_c
+FROM department_totals GROUP BY department_name
+"""
+
+DEPARTMENT_GRADE_SHARE_SQL = WAREHOUSE_CTE + _DEPARTMENT_TOTALS + """
+SELECT department_id, department_name, total_enrollments, grade_a_count,
+       CAST((20000 * grade_a_count + total_enrollments) // (2 * total_enrollments) / 100.0 AS DECIMAL(10,2))
+           AS grade_a_pct
+FROM department_totals
+"""
+
+MONTHLY_SERIES_SQL = WAREHOUSE_CTE + """
+SELECT CAST(month(enrollment_date) AS INTEGER) AS month, monthname(enrollment_date) AS month_name,
+       CAST(count(*) AS BIGINT) AS enrollments
+FROM fact GROUP BY ALL ORDER BY month
+"""
+
+WORKLOAD_RANKING_SQL = WAREHOUSE_CTE + """
+SELECT f.instructor_name, CAST(count(*) AS BIGINT) AS enrollments
+FROM fact f JOIN departments_final d ON d.department_id = f.instructor_department_id
+GROUP BY f.instructor_name ORDER BY enrollments DESC
+"""
+
+LABELLED_INSTRUCTOR_WORKLOAD_SQL = WAREHOUSE_CTE + """
+SELECT f.instructor_id, f.instructor_name, d.department_name, CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT f.course_id) AS BIGINT) AS unique_courses,
+       CAST(count(DISTINCT f.student_id) AS BIGINT) AS unique_students
+FROM fact f JOIN departments_final d ON d.department_id = f.instructor_department_id
+GROUP BY f.instructor_id, f.instructor_name, d.department_name
+"""
+
+FILTERED_DEPARTMENT_SUMMARY_SQL = WAREHOUSE_CTE + f"""
+SELECT f.student_department_id AS department_id, d.department_name,
+       CAST(count(*) AS BIGINT) AS total_enrollments,
+       CAST(count(DISTINCT f.student_id) AS BIGINT) AS unique_students,
+       CAST(count(DISTINCT f.course_id) AS BIGINT) AS unique_courses,
+       {_AVG_CREDITS} AS avg_credits,
+       {_BANDS}
+FROM fact f JOIN departments_final d ON d.department_id = f.student_department_id
+WHERE f.student_department_id IN ('D01', 'D03', 'D05') AND f.semester = 'Semester 2'
+GROUP BY f.student_department_id, d.department_name
+"""
+
+COHORT_RETENTION_SQL = WAREHOUSE_CTE + """,
+months AS (SELECT DISTINCT student_id, date_trunc('month', enrollment_date) AS month FROM fact),
+cohorts AS (SELECT student_id, min(month) AS cohort_month FROM months GROUP BY student_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT CAST(c.cohort_month AS DATE) AS cohort_month,
+       CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
+       CAST(count(*) AS BIGINT) AS active_students, CAST(s.cohort_size AS BIGINT) AS cohort_size
+FROM months m JOIN cohorts c USING (student_id) JOIN sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, month_offset, s.cohort_size
+"""
+
+TABLE_CENSUS_SQL = WAREHOUSE_CTE + """
+SELECT 'dim_departments' AS table_name, CAST(count(*) AS BIGINT) AS current_rows FROM departments_final
+UNION ALL SELECT 'dim_courses', CAST(count(*) AS BIGINT) FROM courses_current
+UNION ALL SELECT 'dim_instructors', CAST(count(*) AS BIGINT) FROM instructors_current
+UNION ALL SELECT 'dim_students', CAST(count(*) AS BIGINT) FROM students_current
+UNION ALL SELECT 'dim_date', CAST(date_diff('day', DATE '2024-01-01', DATE '2026-12-31') + 1 AS BIGINT)
+UNION ALL SELECT 'fact_enrollments', CAST(count(*) AS BIGINT) FROM fact
+"""
