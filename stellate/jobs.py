@@ -454,3 +454,35 @@ STUDENTS_AS_OF_SQL = (
     + ") AS versions WHERE effective_date <= DATE '2025-12-31' "
     "AND (expiry_date IS NULL OR expiry_date > DATE '2025-12-31')"
 )
+
+# Reference SQL (DuckDB) for the classification of the 2026-03-01 student
+# snapshot: a listed key is new without an earlier listing, changed when its set
+# of tracked tuples differs from that of its last earlier listing.
+CHANGE_DETECTION_SQL = """
+WITH r AS (SELECT DISTINCT student_id, first_name, last_name, gender, email, department_id, snapshot_date
+           FROM students WHERE student_id IS NOT NULL AND snapshot_date <= DATE '2026-03-01'),
+s AS (SELECT student_id, snapshot_date,
+             list_sort(list(DISTINCT concat_ws(chr(31), coalesce(first_name, ''), coalesce(last_name, ''),
+                 coalesce(gender, ''), coalesce(email, ''), coalesce(department_id, '')))) AS tset
+      FROM r GROUP BY student_id, snapshot_date),
+q AS (SELECT *, lag(tset) OVER (PARTITION BY student_id ORDER BY snapshot_date) AS prev FROM s)
+SELECT student_id, CASE WHEN prev IS NULL THEN 'new' WHEN tset <> prev THEN 'changed' ELSE 'unchanged' END
+       AS change_type
+FROM q WHERE snapshot_date = DATE '2026-03-01'
+"""
+
+# Reference SQL (DuckDB) for binding each staged enrollment to the student
+# version valid on its date, the first version reaching back indefinitely.
+POINT_IN_TIME_FACT_SQL = (
+    "WITH versions AS (" + STUDENT_VERSIONS_SQL + "), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY effective_date) AS n FROM versions), "
+    "last_run AS (SELECT max(snapshot_date) AS d FROM (SELECT snapshot_date FROM departments UNION ALL "
+    "SELECT snapshot_date FROM courses UNION ALL SELECT snapshot_date FROM instructors UNION ALL "
+    "SELECT snapshot_date FROM students)) "
+    "SELECT e.load_seq, e.enrollment_id, e.student_id, e.enrollment_date, v.department_id AS student_department_id, "
+    "v.email AS student_email FROM enrollments e JOIN last_run lr ON timezone('UTC', e.received_at) < "
+    "CAST(lr.d AS TIMESTAMP) JOIN ranked v ON v.student_id = e.student_id "
+    "AND (v.n = 1 OR v.effective_date <= e.enrollment_date) "
+    "AND (v.expiry_date IS NULL OR e.enrollment_date < v.expiry_date) "
+    "WHERE e.enrollment_date IS NOT NULL"
+)

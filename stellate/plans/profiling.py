@@ -164,3 +164,50 @@ FROM students GROUP BY snapshot_date, student_id HAVING count(*) > 1
 
 
 __all__ = ["column_profile", "mark_inactive", "presence", "snapshot_diff", "snapshot_key_conflicts"]
+
+# Reference SQL (DuckDB) for the presence of students in the snapshots.
+MARK_ABSENT_INACTIVE_SQL = """
+WITH last_run AS (SELECT max(snapshot_date) AS d FROM (
+  SELECT snapshot_date FROM departments UNION ALL SELECT snapshot_date FROM courses
+  UNION ALL SELECT snapshot_date FROM instructors UNION ALL SELECT snapshot_date FROM students))
+SELECT student_id, max(snapshot_date) = (SELECT d FROM last_run) AS is_active, max(snapshot_date) AS last_seen
+FROM students WHERE student_id IS NOT NULL GROUP BY student_id
+"""
+
+
+
+def _tracked_set_sql(dim: model.Dimension) -> str:
+    text = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in dim.tracked)
+    return (
+        f"SELECT '{dim.source}' AS entity, {dim.natural} AS k, snapshot_date AS d, "
+        f"list_sort(list(DISTINCT concat_ws(chr(31), {text}))) AS tset "
+        f"FROM {dim.source} WHERE {dim.natural} IS NOT NULL GROUP BY ALL"
+    )
+
+
+# Reference SQL (DuckDB) for the snapshot comparison: each key's set of
+# tracked tuples on a date, paired with its set on the previous date of the
+# same table by a full join.
+SNAPSHOT_DIFF_SQL = (
+    "WITH sets AS (\n"
+    + "\nUNION ALL\n".join(_tracked_set_sql(d) for d in model.DIMENSIONS)
+    + "\n),\nall_dates AS (\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT DISTINCT '{d.source}' AS entity, snapshot_date AS d FROM {d.source}" for d in model.DIMENSIONS
+    )
+    + """
+),
+dates AS (SELECT entity, d, lag(d) OVER (PARTITION BY entity ORDER BY d) AS prev_d,
+                 lead(d) OVER (PARTITION BY entity ORDER BY d) AS next_d FROM all_dates),
+cur AS (SELECT s.* FROM sets s JOIN dates t ON t.entity = s.entity AND t.d = s.d WHERE t.prev_d IS NOT NULL),
+prev AS (SELECT s.entity, s.k, t.next_d AS d, s.tset FROM sets s JOIN dates t ON t.entity = s.entity AND t.d = s.d
+         WHERE t.next_d IS NOT NULL)
+SELECT coalesce(c.entity, p.entity) AS entity, coalesce(c.d, p.d) AS snapshot_date,
+       CAST(count(*) FILTER (WHERE p.k IS NULL) AS BIGINT) AS added,
+       CAST(count(*) FILTER (WHERE c.k IS NULL) AS BIGINT) AS removed,
+       CAST(count(*) FILTER (WHERE c.k IS NOT NULL AND p.k IS NOT NULL AND c.tset <> p.tset) AS BIGINT) AS changed,
+       CAST(count(*) FILTER (WHERE c.k IS NOT NULL AND p.k IS NOT NULL AND c.tset = p.tset) AS BIGINT) AS unchanged
+FROM cur c FULL JOIN prev p ON c.entity = p.entity AND c.d = p.d AND c.k = p.k
+GROUP BY ALL
+"""
+)

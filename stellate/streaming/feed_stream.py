@@ -348,3 +348,37 @@ def incremental_fact_upsert_job(spark: SparkSession, source_dir: str) -> DataFra
     tune_for_warehouse(spark)
     feed = spark.read.parquet(table_path(source_dir, model.FEED))
     return incremental_upsert(spark, feed, _job_root(spark, "enrollment_upsert"))
+
+
+# Reference SQL (DuckDB) for the final state of the stream jobs after the whole
+# feed, over the source tables as views.
+
+STREAM_ENROLLMENT_FEED_SQL = """
+SELECT DISTINCT ON (load_seq) enrollment_id, student_id, course_id, instructor_id, enrollment_date, semester, grade,
+       received_at, load_seq
+FROM enrollments
+"""
+
+STREAMING_COURSE_RUNNING_TOTALS_SQL = """
+SELECT course_id, CAST(count(*) AS BIGINT) AS records, max(received_at) AS last_received_at
+FROM (SELECT DISTINCT ON (load_seq) * FROM enrollments) GROUP BY course_id
+"""
+
+STREAMING_DAILY_ENROLLMENTS_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (load_seq) load_seq, enrollment_date FROM enrollments
+  WHERE enrollment_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'),
+m AS (
+  SELECT *, max(enrollment_date) OVER (ORDER BY load_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM v)
+SELECT enrollment_date, CAST(count(*) AS BIGINT) AS records FROM m
+WHERE newest IS NULL OR enrollment_date >= newest - INTERVAL 7 DAY
+GROUP BY enrollment_date
+"""
+
+INCREMENTAL_FACT_UPSERT_SQL = """
+SELECT enrollment_id, student_id, course_id, instructor_id, enrollment_date, semester, grade, received_at, load_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY enrollment_id ORDER BY received_at DESC, load_seq DESC) AS rn
+      FROM enrollments WHERE enrollment_id IS NOT NULL)
+WHERE rn = 1
+"""
