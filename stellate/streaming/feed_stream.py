@@ -189,6 +189,7 @@ def course_running_totals(spark: SparkSession, source: str, root: str) -> DataFr
     their previous values in the stored table.
     """
     table_root = f"{root}/table"
+    commits = f"{root}/commits"
     schema = T.StructType(
         [
             T.StructField("course_id", T.StringType()),
@@ -199,10 +200,12 @@ def course_running_totals(spark: SparkSession, source: str, root: str) -> DataFr
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         target = f"{table_root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        previous = _latest_batch_folder(spark, table_root, before=batch_id)
+        previous = _committed_folder(spark, commits, before=batch_id)
         old = spark.read.schema(schema).parquet(previous) if previous else spark.createDataFrame([], schema)
         kept = old.join(batch.select("course_id"), old["course_id"].eqNullSafe(batch["course_id"]), "left_anti")
         kept.unionByName(batch.select(schema.fieldNames())).write.parquet(target)
+        # the table version becomes visible only once its folder is complete
+        spark.createDataFrame([(batch_id, target)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(commits)
 
     q = (
         feed_stream(spark, source)
@@ -215,26 +218,21 @@ def course_running_totals(spark: SparkSession, source: str, root: str) -> DataFr
         .start()
     )
     q.awaitTermination()
-    latest = _latest_batch_folder(spark, table_root)
+    latest = _committed_folder(spark, commits)
     return spark.read.schema(schema).parquet(latest) if latest else spark.createDataFrame([], schema)
 
 
-def _latest_batch_folder(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed batch under ``root`` (listed through the Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+COMMIT_SCHEMA = "batch_id long, path string"
+
+
+def _committed_folder(spark: SparkSession, commits: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed batch (below ``before`` when given), from the commit log."""
+    try:
+        rows = spark.read.schema(COMMIT_SCHEMA).json(commits).collect()
+    except AnalysisException:
         return None
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            b = int(name.split("=", 1)[1].split("-", 1)[0])
-            if before is None or b < before:
-                found.append((b, name))
-    return f"{root}/{max(found)[1]}" if found else None
+    rows = [r for r in rows if before is None or r["batch_id"] < before]
+    return max(rows, key=lambda r: r["batch_id"])["path"] if rows else None
 
 
 # incremental upsert by enrollment id --------------------------------------------------
@@ -282,7 +280,8 @@ def incremental_upsert(
         step = days_per_batch or ((bounds["hi"] - bounds["lo"]).days + 1)
         start = bounds["lo"]
         while start <= bounds["hi"]:
-            end = start + dt.timedelta(days=step - 1)
+            # a batch never records a day beyond the last pending one, so a resume misses nothing
+            end = min(start + dt.timedelta(days=step - 1), bounds["hi"])
             batch = pending.where((day >= F.lit(start)) & (day <= F.lit(end)))
             old = (
                 spark.read.schema(FEED_SCHEMA).parquet(table_path_now)
