@@ -486,3 +486,82 @@ POINT_IN_TIME_FACT_SQL = (
     "AND (v.expiry_date IS NULL OR e.enrollment_date < v.expiry_date) "
     "WHERE e.enrollment_date IS NOT NULL"
 )
+
+
+def _versions_sql(dim: model.Dimension) -> str:
+    """DuckDB SQL for the versions of a Type 2 dimension, stated as in STUDENT_VERSIONS_SQL."""
+    k = dim.natural
+    text = ", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in dim.tracked)
+    others = ", ".join(f"r.{c}" for c in dim.attributes if c != k)
+    return f"""
+WITH r AS (SELECT DISTINCT {", ".join(dim.attributes)}, snapshot_date FROM {dim.source} WHERE {k} IS NOT NULL),
+s AS (SELECT {k}, snapshot_date, list_sort(list(DISTINCT concat_ws(chr(31), {text}))) AS tset
+      FROM r GROUP BY {k}, snapshot_date),
+q AS (SELECT *, lag(tset) OVER (PARTITION BY {k} ORDER BY snapshot_date) AS prev FROM s),
+ch AS (SELECT {k}, snapshot_date FROM q WHERE prev IS NULL OR tset <> prev),
+v AS (SELECT {k}, snapshot_date AS effective_date,
+             lead(snapshot_date) OVER (PARTITION BY {k} ORDER BY snapshot_date) AS expiry_date FROM ch)
+SELECT v.{k}, v.effective_date, v.expiry_date, v.expiry_date IS NULL AS is_current, {others}
+FROM v JOIN r ON r.{k} = v.{k} AND r.snapshot_date = v.effective_date"""
+
+
+# Reference SQL (DuckDB) for the version counts of the three Type 2 dimensions.
+VERSION_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{dim.table}' AS table_name, CAST(count(*) AS BIGINT) AS total_versions,
+       CAST(count(DISTINCT {dim.natural}) AS BIGINT) AS distinct_keys,
+       CAST(count(*) FILTER (WHERE is_current) AS BIGINT) AS current_versions,
+       CAST(count(*) FILTER (WHERE NOT is_current) AS BIGINT) AS historical_versions
+FROM ({_versions_sql(dim)}) AS versions"""
+    for dim in model.TYPE2
+)
+
+
+def _source_counts_sql(dim: model.Dimension) -> str:
+    cols = ", ".join(dim.attributes)
+    return (
+        f"SELECT snapshot_date AS run_date, '{dim.source}' AS entity, count(*) AS source_rows, "
+        f"count(DISTINCT ({cols})) AS distinct_rows FROM {dim.source} GROUP BY snapshot_date"
+    )
+
+
+def _open_keys_sql(dim: model.Dimension) -> str:
+    # every key listed on or before a run date has exactly one open version (or one row, Type 1) after it
+    return (
+        f"SELECT d.d AS run_date, '{dim.source}' AS entity, count(DISTINCT s.{dim.natural}) AS loaded_rows "
+        f"FROM dates d JOIN {dim.source} s ON s.snapshot_date <= d.d AND s.{dim.natural} IS NOT NULL GROUP BY d.d"
+    )
+
+
+# Reference SQL (DuckDB) for the per-run reconciliation of source, distinct and
+# loaded rows. Loaded rows follow from the rules: a key keeps one open version
+# once listed, and a fact row exists for each staged enrollment whose ids have
+# been listed, whose date is in the calendar, per course row of the run's
+# snapshot.
+RECONCILE_LAYER_COUNTS_SQL = (
+    "WITH dates AS (SELECT DISTINCT snapshot_date AS d FROM (SELECT snapshot_date FROM departments UNION ALL "
+    "SELECT snapshot_date FROM courses UNION ALL SELECT snapshot_date FROM instructors UNION ALL "
+    "SELECT snapshot_date FROM students)),\nsrc AS (\n"
+    + "\nUNION ALL\n".join(_source_counts_sql(d) for d in model.DIMENSIONS)
+    + """
+UNION ALL
+SELECT d.d, 'enrollments', count(*), count(DISTINCT (e.enrollment_id, e.student_id, e.course_id, e.instructor_id,
+       e.enrollment_date, e.semester, e.grade, e.received_at, e.load_seq))
+FROM dates d JOIN enrollments e ON timezone('UTC', e.received_at) < CAST(d.d AS TIMESTAMP) GROUP BY d.d),
+loaded AS (
+"""
+    + "\nUNION ALL\n".join(_open_keys_sql(d) for d in model.DIMENSIONS)
+    + """
+UNION ALL
+SELECT d.d, 'enrollments', count(*)
+FROM dates d JOIN enrollments e ON timezone('UTC', e.received_at) < CAST(d.d AS TIMESTAMP)
+JOIN courses cr ON cr.snapshot_date = d.d AND cr.course_id = e.course_id
+WHERE e.enrollment_date BETWEEN DATE '2024-01-01' AND DATE '2026-12-31'
+  AND EXISTS (SELECT 1 FROM students s WHERE s.student_id = e.student_id AND s.snapshot_date <= d.d)
+  AND EXISTS (SELECT 1 FROM courses c WHERE c.course_id = e.course_id AND c.snapshot_date <= d.d)
+  AND EXISTS (SELECT 1 FROM instructors i WHERE i.instructor_id = e.instructor_id AND i.snapshot_date <= d.d)
+GROUP BY d.d)
+SELECT s.run_date, s.entity, CAST(s.source_rows AS BIGINT) AS source_rows, CAST(s.distinct_rows AS BIGINT)
+       AS distinct_rows, CAST(coalesce(l.loaded_rows, 0) AS BIGINT) AS loaded_rows
+FROM src s LEFT JOIN loaded l ON l.run_date = s.run_date AND l.entity = s.entity
+"""
+)

@@ -211,3 +211,35 @@ FROM cur c FULL JOIN prev p ON c.entity = p.entity AND c.d = p.d AND c.k = p.k
 GROUP BY ALL
 """
 )
+
+# Columns of the source tables as delivered (name, whether it holds text).
+SOURCE_COLUMNS = {
+    "departments": (("department_id", True), ("department_name", True), ("snapshot_date", False)),
+    "courses": (
+        ("course_id", True), ("course_name", True), ("credits", False), ("department_id", True),
+        ("snapshot_date", False),
+    ),
+    "instructors": (
+        ("instructor_id", True), ("instructor_name", True), ("department_id", True), ("snapshot_date", False),
+    ),
+    "students": (
+        ("student_id", True), ("first_name", True), ("last_name", True), ("gender", True), ("dob", False),
+        ("email", True), ("department_id", True), ("snapshot_date", False),
+    ),
+    "enrollments": (
+        ("enrollment_id", True), ("student_id", True), ("course_id", True), ("instructor_id", True),
+        ("enrollment_date", False), ("semester", True), ("grade", True), ("received_at", False),
+        ("load_seq", False),
+    ),
+    "extract_lines": (("file_name", True), ("line_no", False), ("line", True), ("delivered_on", False)),
+}
+
+# Reference SQL (DuckDB) for the column profile of the source tables.
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+    f"CAST(count(*) - count({col}) AS BIGINT) AS null_count, CAST(count(DISTINCT {col}) AS BIGINT) AS distinct_count, "
+    + (f"CAST(count(*) FILTER (WHERE {col} = '') AS BIGINT)" if text else "CAST(0 AS BIGINT)")
+    + f" AS empty_count FROM {table}"
+    for table, cols in SOURCE_COLUMNS.items()
+    for col, text in cols
+)
