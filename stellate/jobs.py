@@ -298,15 +298,7 @@ def check_idempotent_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     again = run_load(spark, source_dir, store, m.run_date, base=m, publish=False)
     before, after = store.tables(m), store.tables(again)
     ignore = ("created_at", "updated_at", "enrollment_sk")
-    frames = []
-    for t in model.WAREHOUSE_TABLES:
-        added, removed = checks.row_difference(before[t], after[t], ignore)
-        frames.append(
-            spark.createDataFrame(
-                [(t, before[t].count(), after[t].count(), added.count(), removed.count())],
-                "table_name string, rows_before bigint, rows_after bigint, added bigint, removed bigint",
-            )
-        )
+    frames = [checks.diff_counts(t, before[t], after[t], ignore) for t in model.WAREHOUSE_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

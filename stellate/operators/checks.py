@@ -161,3 +161,29 @@ def row_difference(before: DataFrame, after: DataFrame, ignore: Sequence[str] =
     b = before.select(cols)
     a = after.select(cols)
     return a.exceptAll(b), b.exceptAll(a)
+
+
+def diff_counts(name: str, before: DataFrame, after: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """One row: ``table_name, rows_before, rows_after, added, removed`` between two versions of a table.
+
+    Rows are compared on every column but ``ignore``, with multiplicity and
+    NULLs equal, in a single aggregation over both versions: each distinct
+    row counts its copies on either side, and the surplus on one side is
+    what was added or removed.
+    """
+    cols = [c for c in before.columns if c not in ignore]
+    sides = before.select(*cols, F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select(*cols, F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    per_row = sides.groupBy(*cols).agg(F.sum("_b").alias("_nb"), F.sum("_a").alias("_na"))
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return per_row.agg(
+        F.lit(name).alias("table_name"),
+        total("_nb").alias("rows_before"),
+        total("_na").alias("rows_after"),
+        total(F.greatest(F.col("_na") - F.col("_nb"), F.lit(0))).alias("added"),
+        total(F.greatest(F.col("_nb") - F.col("_na"), F.lit(0))).alias("removed"),
+    )
