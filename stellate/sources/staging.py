@@ -75,6 +75,9 @@ FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+# Files whose headers are broadcast to the lines; beyond it the join shuffles
+# on the file name and adaptive execution splits oversized files.
+HEADER_BROADCAST_LIMIT = 1_000_000
 
 
 def entity_of(file_name: Column) -> Column:
@@ -116,6 +119,10 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", F.split(F.col("line"), ",", -1).alias("_header")
     )
+    # One header per file: broadcast it when the file count allows, so a file
+    # holding a large share of all lines is never gathered into one task.
+    if headers.count() <= HEADER_BROADCAST_LIMIT:
+        headers = F.broadcast(headers)
     data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
     fields = F.transform(raw_fields(F.col("line")), decode_field)
     data = data.select(
@@ -220,10 +227,9 @@ def stage_entity(lines: DataFrame, entity: str, out_dir: str) -> DataFrame:
     judged = judged_lines(mine).persist()
     staged = staged_rows(judged, entity)
     staged.write.parquet(os.path.join(out_dir, "rows"))
-    bad = bad_lines(judged)
-    rejected = rejected_files(judged)
-    rejected.join(bad.groupBy("file_name").agg(F.sort_array(F.collect_list("line_no")).alias("bad_line_numbers")),
-                  "file_name").write.parquet(os.path.join(out_dir, "rejected"))
+    # rejected files, and their bad lines one row each (a file may have many)
+    rejected_files(judged).write.parquet(os.path.join(out_dir, "rejected"))
+    bad_lines(judged).write.parquet(os.path.join(out_dir, "rejected_lines"))
     file_verdicts(judged).write.parquet(os.path.join(out_dir, "line_counts"))
     judged.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "rows"))
