@@ -2,7 +2,8 @@
 
 Jobs cut lineage and keep their stored state under the shared folder named by
 ``spark.checkpoint.dir``. On a cluster that setting points at shared storage;
-it is only filled in here when a caller passes a folder explicitly (tests).
+when a session leaves it unset, a folder under the session's warehouse folder
+is used instead.
 """
 
 from __future__ import annotations
@@ -22,16 +23,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the checkpoint folder, setting ``fallback`` only when none is set."""
+    """Return the checkpoint folder, setting one only when the session has none.
+
+    Without ``spark.checkpoint.dir`` the folder is ``fallback`` or, by
+    default, a folder under the session's ``spark.sql.warehouse.dir``, which a
+    cluster points at its shared storage.
+    """
     value = checkpoint_dir(spark)
     if value:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(value)
         return value
     if fallback is None:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a folder on shared storage"
-        )
+        fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/stellate-checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_dir(spark) or fallback
 
