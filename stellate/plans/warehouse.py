@@ -512,7 +512,7 @@ def check_results(
 ) -> dict[str, DataFrame]:
     """The four pre-publish checks on the tables of manifest ``m``.
 
-    ``tables`` limits the checks to some tables; the reference check runs
+    ``tables`` limits the checks to some tables; the check of the fact's dimension keys runs
     when the fact is among them.
     """
     data = store.tables(m)
