@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import credentials, language, packing, prefix_counts, sharding, toxicity, training_order
+from stellate.llm import credentials, language, packing, prefix_counts, sharding, shingle_join, toxicity, training_order
 from stellate.llm.tokens import read_tokenizer, tokenizer_path
 from stellate.session import ensure_checkpoint_dir
 from stellate.sources.tables import read_table
@@ -75,3 +75,8 @@ def store_training_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def _remainder(folds: int) -> Column:
     """Fold of a document: the remainder of a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the group that near copies of it form."""
+    return shingle_join.join_documents(read_table(spark, source_dir, "documents"))
