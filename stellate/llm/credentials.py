@@ -127,3 +127,16 @@ def spans_text(spans: str | Column) -> Column:
     """A column of spans as text: ``kind:start:end`` by start and then kind, with commas between."""
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.element_at(names, s["kind"].cast("int") + 1), s["start"], s["end"])), ",")
+
+
+def redact(text: str, spans: str | Column, mark: str = "[SECRET]") -> Column:
+    """The text with each run of overlapping ``spans`` replaced by ``mark``."""
+    source = F.coalesce(F.col(text), F.lit(""))
+    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+
+    def step(state: Column, span: Column) -> Column:
+        kept = F.when(span["start"] >= state["at"], F.concat(state["done"], F.substr(source, state["at"] + 1, span["start"] - state["at"]), F.lit(mark)))
+        return F.struct(kept.otherwise(state["done"]).alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+
+    rest = F.aggregate(F.array_sort(spans), start, step, lambda s: F.concat(s["done"], F.substr(source, s["at"] + 1)))
+    return F.when(F.size(spans) > 0, rest).otherwise(F.col(text))

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.llm import credentials, language, packing, prefix_counts, sharding, shingle_join, toxicity, training_order
+from stellate.llm import (
+    credentials,
+    decontamination,
+    language,
+    packing,
+    prefix_counts,
+    sharding,
+    shingle_join,
+    toxicity,
+    training_order,
+    vector_join,
+)
 from stellate.llm.tokens import read_tokenizer, tokenizer_path
 from stellate.session import ensure_checkpoint_dir
 from stellate.sources.tables import read_table
@@ -80,3 +91,13 @@ def _remainder(folds: int) -> Column:
 def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the group that near copies of it form."""
     return shingle_join.join_documents(read_table(spark, source_dir, "documents"))
+
+
+def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group they form."""
+    return vector_join.join_vectors(read_table(spark, source_dir, "embeddings"))
+
+
+def find_leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain benchmark passages, with the items found in them."""
+    return decontamination.find_benchmark_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
