@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellate.llm.caches import claim, keep
+
 WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
-_profiles: dict[int, LanguageProfiles] = {}
+_profiles: dict[int, LanguageProfiles] = keep({})
 
 
 class SuffixAutomaton:
@@ -145,6 +147,7 @@ def sample_languages(
 
 
 def _profiles_of(samples: dict[str, list[tuple[str, int]]], key: int) -> LanguageProfiles:
+    claim(_profiles)
     if key not in _profiles:
         _profiles.clear()
         _profiles[key] = LanguageProfiles(samples)

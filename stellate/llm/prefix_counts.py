@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stellate.llm.caches import claim, keep
 from stellate.llm.tokens import CACHED_LENGTH, CACHED_UNITS, PIECES, UNITS, WHITE_SPACE, byte_alphabet, is_byte_level
 
 #: Cut after their first letter, these are no contractions yet: a quote and a letter, hence two tokens.
 CUT_CONTRACTIONS = ("'re", "'ve", "'ll")
 
-_counters: dict[int, PrefixCounter] = {}
+_counters: dict[int, PrefixCounter] = keep({})
 
 
 def _steps(counts: list[int]) -> bytes:
@@ -169,6 +170,7 @@ def longest_prefix(changes: bytes, budget: int) -> int:
 
 
 def _counter(tokenizer_json: str) -> PrefixCounter:
+    claim(_counters)
     key = hash(tokenizer_json)
     if key not in _counters:
         _counters[key] = PrefixCounter(tokenizer_json)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from stellate.llm.caches import claim, keep
 from stellate.llm.components import connected_components, local_components
 from stellate.session import ensure_checkpoint_dir
 
@@ -38,7 +39,7 @@ FREQUENT = 24
 FREQUENT_SHARE = 2_000_000
 CHUNK_SHINGLES = 3_000_000
 BLOCK = 1000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, WORDS + 2)]
 _TOP = np.uint64((1 << 64) - 1)
 
@@ -52,7 +53,7 @@ class WordHashes(dict):
         return found
 
 
-_words = WordHashes()
+_words = keep(WordHashes())
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -90,6 +91,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_words)
         held, seen, size = [], set(), 0
 
         def counts() -> pa.RecordBatch:
@@ -141,6 +143,7 @@ def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_words)
         seen: set[int] = set()
         for b in batches:
             rows = []
@@ -234,6 +237,7 @@ def _verify(units: DataFrame) -> DataFrame:
     """Links within each ``unit`` of rows (``unit``, ``node``, ``text``), as edges from a node to the smallest it reaches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim(_words)
         unit, nodes, sets = None, [], []
 
         def links() -> pa.RecordBatch:

@@ -14,18 +14,20 @@ import re
 
 import numpy as np
 
+from stellate.llm.caches import claim, keep
+
 #: Characters with the Unicode property White_Space, which the tokenizer's split pattern calls \s.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 UNITS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Units a worker keeps, and the longest unit it keeps; both only bound memory.
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 CACHED_LENGTH = 64
 
 #: How a byte-level tokenizer cuts a text before merging: contractions, then runs of letters, digits, other signs and blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_encoders: dict[int, TextEncoder] = {}
+_encoders: dict[int, TextEncoder] = keep({})
 
 
 def byte_alphabet() -> list[str]:
@@ -100,6 +102,7 @@ class TextEncoder:
 
 def text_encoder(tokenizer_json: str) -> TextEncoder:
     """This worker's encoder for a tokenizer, built on first use."""
+    claim(_encoders)
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders[key] = TextEncoder(tokenizer_json)

@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stellate.llm.caches import claim
+
 WORDS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 STEMS = (4, 5, 6)
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 def word_features(word: str) -> list[int]:
@@ -146,6 +148,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
     sent = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        claim()
         weights, bias = sent.value
         known: dict[str, tuple[int, ...]] = {}
         for b in batches:
