@@ -71,11 +71,13 @@ def fit(
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk.
 
     Only features count that are ``lift`` times as frequent in toxic documents
-    as in unlabelled ones, and that enough toxic documents have.
+    as in unlabelled ones, and that enough toxic documents have. A word that only
+    toxic documents have is 1 / ``prior`` times as frequent; half of that is enough.
     """
     positive, unlabelled = without_copies(positive), without_copies(unlabelled)
     if not positive or not unlabelled:
         return np.zeros(FEATURES), -60.0
+    lift = min(lift, 0.5 / prior)
     rows = [*positive, *unlabelled]
     kept, at = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]), return_inverse=True)
     spans = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
