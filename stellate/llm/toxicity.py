@@ -66,7 +66,7 @@ def without_copies(rows: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def fit(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, lift: float = 5, steps: int = 300, rate: float = 0.1, decay: float = 1e-4
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, lift: float = 5, steps: int = 600, rate: float = 0.1, decay: float = 1e-4
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk.
 
@@ -119,7 +119,7 @@ def _sample(docs: DataFrame, rows: int, total: int) -> list[np.ndarray]:
             found = [text_features(t.as_py() or "").tobytes() for t in b.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["features"])
 
-    return [np.frombuffer(r[0], np.int32) for r in picked.select("text").mapInArrow(run, "features binary").toLocalIterator()]
+    return [np.frombuffer(r[0], np.int32) for r in picked.select("text").mapInArrow(run, "features binary").collect()]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, positives: int = 3000, unlabelled: int = 9000) -> tuple[np.ndarray, float]:
