@@ -11,7 +11,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate import model
@@ -116,21 +116,27 @@ def mark_absent_inactive(spark: SparkSession, source_dir: str) -> DataFrame:
 # dimension views ------------------------------------------------------------------
 
 
+def _publish(view: str, rows: DataFrame) -> DataFrame:
+    """Makes ``rows`` readable by name in the session's SQL texts."""
+    rows.createOrReplaceTempView(view)
+    return rows
+
+
 def _current(spark: SparkSession, source_dir: str, dim: model.Dimension) -> DataFrame:
     versions = _star(spark, source_dir).table(dim.table)
     return scd.current_versions(versions).select(dim.surrogate, *dim.attributes)
 
 
 def current_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _current(spark, source_dir, model.STUDENTS)
+    return _publish("vw_current_students", _current(spark, source_dir, model.STUDENTS))
 
 
 def current_courses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _current(spark, source_dir, model.COURSES)
+    return _publish("vw_current_courses", _current(spark, source_dir, model.COURSES))
 
 
 def current_instructors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _current(spark, source_dir, model.INSTRUCTORS)
+    return _publish("vw_current_instructors", _current(spark, source_dir, model.INSTRUCTORS))
 
 
 def version_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -185,20 +191,22 @@ def point_in_time_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 # reports --------------------------------------------------------------------------
 
 
-def _report(fn):
+def _report(fn, view: str | None = None):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_star(spark, source_dir))
+        rows = fn(_star(spark, source_dir))
+        return _publish(view, rows) if view else rows
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
-enrollment_fact_wide = _report(reports.enrollment_fact_wide)
-department_summary = _report(reports.department_summary)
-course_performance = _report(reports.course_performance)
-monthly_trends = _report(reports.monthly_trends)
-instructor_workload = _report(reports.instructor_workload)
+enrollment_fact_wide = _report(reports.enrollment_fact_wide, "vw_enrollment_fact")
+department_summary = _report(reports.department_summary, "vw_department_summary")
+course_performance = _report(reports.course_performance, "vw_course_performance")
+monthly_trends = _report(reports.monthly_trends, "vw_monthly_trends")
+instructor_workload = _report(reports.instructor_workload, "vw_instructor_workload")
+instructor_department_mismatch = _report(reports.instructor_department_mismatch)
 department_distribution = _report(reports.department_distribution)
 monthly_series = _report(reports.monthly_series)
 grade_distribution = _report(reports.grade_distribution)
@@ -279,6 +287,50 @@ def table_census(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def reporting_view_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the eight reporting views for any later SQL text; lists their columns and how far each is filled."""
+    views = {
+        "vw_current_students": current_students,
+        "vw_current_courses": current_courses,
+        "vw_current_instructors": current_instructors,
+        "vw_enrollment_fact": enrollment_fact_wide,
+        "vw_department_summary": department_summary,
+        "vw_course_performance": course_performance,
+        "vw_monthly_trends": monthly_trends,
+        "vw_instructor_workload": instructor_workload,
+    }
+    out = None
+    for name, job in views.items():
+        job(spark, source_dir)
+        filled = reports.view_fill(name, spark.table(name))
+        out = filled if out is None else out.unionByName(filled)
+    return out
+
+
+def dimension_growth_by_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions opened and closed per Type 2 dimension and run date, and those open after the run."""
+    star = _star(spark, source_dir)
+    dates = spark.createDataFrame([(d,) for d in run_dates(spark, source_dir)], "run_date date")
+    running = Window.partitionBy("table_name").orderBy("run_date")
+    out = None
+    for dim in model.TYPE2:
+        versions = star.table(dim.table)
+        moves = (
+            versions.select(F.col("effective_date").alias("run_date"), F.lit(1).alias("_o"), F.lit(0).alias("_c"))
+            .unionByName(versions.where("expiry_date is not null").select(F.col("expiry_date").alias("run_date"), F.lit(0).alias("_o"), F.lit(1).alias("_c")))
+            .groupBy("run_date")
+            .agg(F.sum("_o").alias("opened"), F.sum("_c").alias("closed"))
+        )
+        grown = dates.join(moves, "run_date", "left").fillna(0, ["opened", "closed"]).select(F.lit(dim.table).alias("table_name"), "run_date", "opened", "closed")
+        out = grown if out is None else out.unionByName(grown)
+    return out.withColumn("current_versions", F.sum(F.col("opened") - F.col("closed")).over(running))
+
+
+def grade_corrections_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each feed record that changed its enrollment's grade, with the old grade and the delay."""
+    return feed_reports.grade_corrections(_feed(spark, source_dir))
+
+
 def check_views_nonempty(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     frames = [

@@ -224,33 +224,18 @@ def workload_ranking(star: Star) -> DataFrame:
 
 
 def course_success_rate(star: Star) -> DataFrame:
-    """Mean A-band share per course name, highest first.
+    """Mean A-band share per course name in per cent, highest first.
 
-    Each course row's rate is ``100 * a / n``; the mean of k such rates is
-    ``100 * sum(a_i * N / n_i) / (k * N)`` with N the product of the n_i, which
-    is kept exact by summing fractions over a common denominator per name.
-    For the small number of rows a name merges, an exact decimal mean is used.
+    The rates of a name's courses keep 25 decimals until their mean is rounded,
+    once and half up. A mean that such decimals put within 1e-20 of a half is one.
     """
-    rates = course_performance(star).select(
-        "course_name",
-        (F.col("grade_a_count").cast("decimal(38,0)") * F.lit(100) / F.col("total_enrollments")).alias("_rate"),
-        F.col("grade_a_count"),
-        F.col("total_enrollments"),
-    )
-    # A name's rows usually share one total, so sum(a) / (k * n) is exact; the
-    # general case uses the high-precision decimal mean of the rates.
-    per_name = rates.groupBy("course_name").agg(
-        F.count(F.lit(1)).alias("_k"),
-        F.sum("grade_a_count").alias("_a"),
-        F.min("total_enrollments").alias("_nmin"),
-        F.max("total_enrollments").alias("_nmax"),
-        F.sum(F.col("_rate")).alias("_rate_sum"),
-    )
-    exact = rounded_ratio(F.col("_a"), F.col("_k") * F.col("_nmin"), 2, factor=100)
-    approx = F.round(F.col("_rate_sum") / F.col("_k"), 2).cast("decimal(10,2)")
+    rate = (100 * F.col("grade_a_count")).cast("decimal(24,12)") / F.col("total_enrollments").cast("decimal(12,0)")
+    per_name = course_performance(star).select("course_name", rate.alias("_rate")).groupBy("course_name").agg(
+        (F.sum("_rate") / F.count("_rate").cast("decimal(12,0)")).alias("_mean")
+    )
+    nudge = F.lit("0.00000000000000000001").cast("decimal(21,20)")
     return per_name.select(
-        "course_name",
-        F.when(F.col("_nmin") == F.col("_nmax"), exact).otherwise(approx).alias("success_rate"),
+        "course_name", F.round(F.col("_mean") + nudge, 2).cast("decimal(10,2)").alias("success_rate")
     ).orderBy(F.col("success_rate").desc_nulls_last(), F.col("course_name").asc_nulls_last())
 
 
@@ -568,17 +553,24 @@ REPORT_VIEWS = {
 }
 
 
-def register_views(spark, star: Star) -> None:
-    """Publish the warehouse tables and the reporting views for ad hoc SQL."""
-    for name, df in star.tables.items():
-        df.createOrReplaceTempView(name)
-    for name, fn in REPORT_VIEWS.items():
-        fn(star).createOrReplaceTempView(name)
-    for dim in model.TYPE2:
-        cols = [dim.surrogate, *dim.attributes]
-        star.table(dim.table).where("is_current").select(cols).createOrReplaceTempView(
-            f"current_{dim.source}"
-        )
+def instructor_department_mismatch(star: Star) -> DataFrame:
+    """Enrollments per course department, and how many an instructor from another department teaches."""
+    courses = star.table(model.COURSES.table).select("course_sk", F.col("department_id").alias("course_department_id"))
+    instructors = star.table(model.INSTRUCTORS.table).select("instructor_sk", F.col("department_id").alias("_home"))
+    taught = star.fact.select("course_sk", "instructor_sk").join(courses, "course_sk").join(instructors, "instructor_sk")
+    return taught.groupBy("course_department_id").agg(
+        F.count(F.lit(1)).alias("total_enrollments"),
+        F.count_if(F.col("_home") != F.col("course_department_id")).alias("mismatched_enrollments"),
+    )
+
+
+def view_fill(name: str, rows: DataFrame) -> DataFrame:
+    """One row per column of a view: its position, the view's rows and those in which it isn't NULL."""
+    counts = rows.agg(F.count(F.lit(1)).alias("_rows"), *(F.count(F.col(f"`{c}`")).alias(f"_{i}") for i, c in enumerate(rows.columns)))
+    columns = F.array(
+        *(F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"), F.col(f"_{i}").alias("filled_count")) for i, c in enumerate(rows.columns))
+    )
+    return counts.select(F.lit(name).alias("view_name"), F.inline(columns))
 
 
 # Reference SQL (DuckDB) for the reports, over the source tables as views. The

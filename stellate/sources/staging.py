@@ -101,7 +101,7 @@ def _is_int(v: Column) -> Column:
     return (
         v.rlike(INT_PATTERN)
         & (F.length(F.regexp_replace(digits, "^0+", "")) <= 10)
-        & F.regexp_replace(digits, "^0+(?=.)", "").cast("decimal(12,0)").between(INT_MIN, INT_MAX)
+        & (F.regexp_replace(digits, "^0+(?=.)", "").cast("decimal(12,0)") * F.when(v.startswith("-"), -1).otherwise(1)).between(INT_MIN, INT_MAX)
     )
 
 

@@ -4,8 +4,9 @@ The feed is read with the file stream source (a folder of Parquet files or a
 glob naming them) and processed with ``trigger(availableNow=True)``: every
 run picks up what arrived since the last run and stops. Progress lives in the
 query's checkpoint folder, so a restart neither loses nor repeats records.
-Copies of one record share ``load_seq`` and ``received_at``; they are dropped
-by a de-duplication whose state is bounded by a watermark on ``received_at``.
+Copies of one record share ``load_seq``. The state keeps every ``load_seq`` seen,
+however old the record is that brings it: a file that was held up for weeks still
+counts, and a copy in it doesn't.
 """
 
 from __future__ import annotations
@@ -41,8 +42,6 @@ COUNTS_SCHEMA = T.StructType(
     [T.StructField("enrollment_date", T.DateType()), T.StructField("records", T.LongType())]
 )
 
-# Copies of a record arrive together; this bounds the de-duplication state.
-DUPLICATE_WINDOW = "1 day"
 # Records more than this many days older than the newest valid date seen are late.
 LATENESS_DAYS = 7
 
@@ -52,11 +51,7 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (
-        reader.parquet(source)
-        .withWatermark("received_at", DUPLICATE_WINDOW)
-        .dropDuplicatesWithinWatermark(["load_seq"])
-    )
+    return reader.parquet(source).dropDuplicates(["load_seq"])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -126,7 +121,7 @@ class DailyCounts:
         done, carried, counts_path = self._state()
         if batch_id <= done:
             return  # already applied before a restart
-        valid = batch.where(valid_date()).select("load_seq", "enrollment_date").persist()
+        valid = batch.where(valid_date()).select("load_seq", "enrollment_date").persist()  # read twice below
         blocks = valid.groupBy(F.floor(F.col("load_seq") / self.BLOCK).alias("_b")).agg(
             F.max("enrollment_date").alias("_bmax")
         ).collect()
@@ -263,8 +258,8 @@ def incremental_upsert(
     """Apply the feed to the keyed table in batches of UTC days of ``received_at``.
 
     Each applied batch writes a new table version and records its last day, so
-    a restart continues after the last recorded day. Records with a NULL
-    enrollment id are written aside. ``days_per_batch`` None applies every
+    a restart continues with the last recorded day. Records with a NULL
+    enrollment id are written aside by day, where a repeated day replaces itself. ``days_per_batch`` None applies every
     pending day as one batch (the result does not depend on the cut).
     """
     root = root.rstrip("/")
@@ -272,7 +267,8 @@ def incremental_upsert(
     progress = _progress(spark, f"{root}/progress")
     last_day = progress[-1]["last_day"] if progress else None
     table_path_now = progress[-1]["table"] if progress else None
-    pending = feed if last_day is None else feed.where(day > F.lit(last_day))
+    # The last day may have gone on after its batch; applying its records again changes nothing.
+    pending = feed if last_day is None else feed.where(day >= F.lit(last_day))
     if through_day is not None:
         pending = pending.where(day <= F.lit(through_day))
     bounds = pending.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
@@ -290,7 +286,8 @@ def incremental_upsert(
             )
             new_path = f"{root}/table/{end.isoformat()}-{uuid.uuid4().hex[:8]}"
             upsert(old, batch).write.parquet(new_path)
-            batch.where(F.col("enrollment_id").isNull()).write.mode("append").parquet(f"{root}/set_aside")
+            aside = batch.where(F.col("enrollment_id").isNull()).withColumn("day", day)
+            aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/set_aside")
             spark.createDataFrame([(end.isoformat(), new_path)], "last_day string, table string").coalesce(
                 1
             ).write.mode("append").json(f"{root}/progress")
