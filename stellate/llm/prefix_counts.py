@@ -26,6 +26,9 @@ from stellate.llm.tokens import CACHED_LENGTH, CACHED_UNITS, PIECES, UNITS, WHIT
 #: Cut after their first letter, these are no contractions yet: a quote and a letter, hence two tokens.
 CUT_CONTRACTIONS = ("'re", "'ve", "'ll")
 
+#: Prefixes of pieces whose last token a worker keeps, so that words with the same beginning share its work.
+CACHED_PREFIXES = 1_000_000
+
 _counters: dict[int, PrefixCounter] = keep({})
 
 
@@ -45,6 +48,7 @@ class PrefixCounter:
             raise ValueError("a byte-level BPE tokenizer without normalisation is needed")
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self._rank = {m: i for i, m in enumerate(merges)}
+        self._made_of = {"".join(m): (i, *m) for i, m in reversed(list(enumerate(merges)))}
         self._vocab = set(spec["model"]["vocab"])
         self._longest = max(map(len, self._vocab))
         self._table = dict(enumerate(byte_alphabet()))
@@ -53,25 +57,34 @@ class PrefixCounter:
         self._pieces = regex.compile(PIECES)
         self._blank = regex.compile(f"[{WHITE_SPACE}]*")
         self._adjoin: dict[tuple[str, str], bool] = {}
+        self._last: dict[str, str] = {}
         self._known: dict[str, bytes] = {}
         self._known_pieces: dict[str, bytes] = {}
 
-    def _merge(self, piece: str) -> list[str]:
-        """The encoding of a short string, by merging its best pair until none is left."""
-        parts = list(piece)
-        while len(parts) > 1:
-            rank, at = min((self._rank.get(p, 1 << 60), i) for i, p in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
     def _may_follow(self, last: str, token: str) -> bool:
-        """Whether ``token`` may stand behind ``last`` in an encoding; without a ``last``, at its start."""
+        """Whether ``token`` may stand behind ``last`` in an encoding; without a ``last``, at its start.
+
+        Takes the merges that made the two tokens back, latest first. The border
+        between them holds unless some pair across it would have merged earlier.
+        """
         if len(self._adjoin) > 1_000_000:
             self._adjoin.clear()
-        found = self._adjoin[last, token] = self._merge(last + token) == ([last, token] if last else [token])
-        return found
+        ranks, made_of = self._rank, self._made_of
+        left, right, latest, holds = last, token, 1 << 60, True
+        while left:
+            rank = ranks.get((left, right))
+            if rank is not None and rank < latest:
+                holds = False
+                break
+            a, b = made_of.get(left), made_of.get(right)
+            if a and (not b or a[0] > b[0]):
+                latest, left = a[0], a[2]
+            elif b:
+                latest, right = b[0] + 1, b[1]
+            else:
+                break
+        self._adjoin[last, token] = holds
+        return holds
 
     def _piece(self, piece: str) -> list[int]:
         """Tokens of each prefix of a piece that the split pattern keeps whole; one number per character."""
@@ -79,14 +92,22 @@ class PrefixCounter:
         plain = len(raw) == len(piece) and piece.isprintable()
         text = piece.replace(" ", self._table[32]) if plain else raw.decode("latin-1").translate(self._table)
         count, last = [0] * (len(text) + 1), [""] * (len(text) + 1)
-        vocab, adjoin, longest = self._vocab, self._adjoin, self._longest
+        vocab, adjoin, longest, known = self._vocab, self._adjoin, self._longest, self._last
+        if len(known) > CACHED_PREFIXES:
+            known.clear()
         for end in range(1, len(text) + 1):
+            token = known.get(text[:end]) if end <= CACHED_LENGTH else None
+            if token:
+                count[end], last[end] = count[end - len(token)] + 1, token
+                continue
             for start in range(max(0, end - longest), end):
                 token = text[start:end]
                 if token in vocab:
                     follows = adjoin.get((last[start], token))
                     if follows or follows is None and self._may_follow(last[start], token):
                         count[end], last[end] = count[start] + 1, token
+                        if end <= CACHED_LENGTH:
+                            known[text[:end]] = token
                         break
         if len(raw) == len(piece):
             return count[1:]
