@@ -226,12 +226,24 @@ cohort_retention = _report(reports.cohort_retention)
 cross_department_enrollments = _report(reports.cross_department_enrollments)
 weekday_enrollment_pattern = _report(reports.weekday_enrollment_pattern)
 grade_pivot_by_semester = _report(reports.grade_pivot_by_semester)
-student_gpa = _report(reports.student_gpa)
+course_pairs_per_term = _report(reports.course_pairs_per_term)
 students_without_enrollments = _report(reports.students_without_enrollments)
 month_over_month_trends = _report(reports.month_over_month_trends)
 quarterly_comparison = _report(reports.quarterly_comparison)
 
 
+def student_transcripts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every student's enrollments up to the last run, each once with its latest grade."""
+    store = published_store(spark, source_dir)
+    m = store.manifest()
+    enrollments = feed_reports.latest_enrollments(feed_before(read_table(spark, source_dir, model.FEED), m.run_date))
+    return reports.student_transcripts(enrollments, store.read(m, model.STUDENTS.table), store.read(m, model.COURSES.table))
+
+
+def student_gpa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.student_gpa(student_transcripts(spark, source_dir))
+
+
 def filtered_department_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department summary for student departments D01, D03 and D05 in 'Semester 2'."""
     return reports.filtered_department_summary(

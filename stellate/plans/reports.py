@@ -24,7 +24,7 @@ from stellate.functions.measures import (
     exact_avg,
     rounded_ratio,
 )
-from stellate.operators.facts import broadcast_if_small, denormalize
+from stellate.operators.facts import broadcast_if_small, denormalize, point_in_time_bind
 
 
 @dataclass
@@ -461,27 +461,50 @@ GRADE_POINTS = (
 )
 
 
-def student_gpa(star: Star) -> DataFrame:
-    """Credit-weighted grade point average per student.
+def student_transcripts(enrollments: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Each enrollment with the student's name and the course's title and credits on its date."""
+    named = point_in_time_bind(enrollments, students, "student_id", "enrollment_date").select("r.*", "v.first_name", "v.last_name")
+    return point_in_time_bind(named, courses, "course_id", "enrollment_date").select(
+        "r.student_id", "r.first_name", "r.last_name", "r.enrollment_id", "r.course_id", "v.course_name", "v.credits",
+        "r.enrollment_date", "r.semester", "r.grade",
+    )
+
+
+def student_gpa(transcripts: DataFrame) -> DataFrame:
+    """Credit-weighted grade point average per student, from each enrollment's latest grade.
 
     Only graded rows with positive credits count. ``graded_credits`` is the
     weight behind the average; students without such rows get a NULL GPA.
     """
     g = F.upper(F.trim(F.col("grade")))
-    points = None
-    for grade, p in GRADE_POINTS:
-        points = (F.when(g == grade, F.lit(p)) if points is None else points.when(g == grade, F.lit(p)))
-    wide = enrollment_fact_wide(star).select(
-        "student_id",
-        points.alias("_points"),
-        F.col("enrollment_credits").alias("_credits"),
-    )
-    counted = F.col("_points").isNotNull() & (F.col("_credits") > 0)
-    weight = F.when(counted, F.col("_credits")).cast("long")
-    return wide.groupBy("student_id").agg(
+    points = F.coalesce(*(F.when(g == grade, F.lit(p)) for grade, p in GRADE_POINTS))
+    counted = points.isNotNull() & (F.col("credits") > 0)
+    weight = F.when(counted, F.col("credits")).cast("long")
+    return transcripts.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("enrollments"),
         F.sum(weight).alias("graded_credits"),
-        F.round(F.sum(F.when(counted, F.col("_points") * F.col("_credits"))) / F.sum(weight), 2).alias("gpa"),
+        F.round(F.sum(F.when(counted, points * F.col("credits"))) / F.sum(weight), 2).alias("gpa"),
+    )
+
+
+def course_pairs_per_term(star: Star) -> DataFrame:
+    """Students who take both courses of a pair in one term, for every pair that some student takes.
+
+    A student's courses of a term meet in one group, which the course list
+    bounds; no two students are ever compared.
+    """
+    taken = (
+        star.fact.select("student_sk", "course_sk", "date_sk", "semester")
+        .join(star.calendar().select("date_sk", "year"), "date_sk")
+        .join(star.small(model.COURSES.table, star.table(model.COURSES.table).select("course_sk", "course_id")), "course_sk")
+        .join(star.table(model.STUDENTS.table).select("student_sk", "student_id"), "student_sk")
+        .groupBy("student_id", "year", "semester")
+        .agg(F.array_sort(F.collect_set("course_id")).alias("_courses"))
+    )
+    first = taken.select("year", "semester", "_courses", F.posexplode("_courses").alias("_at", "course_a"))
+    later = F.explode(F.slice("_courses", F.col("_at") + 2, F.size("_courses")))
+    return first.select("year", "semester", "course_a", later.alias("course_b")).groupBy("year", "semester", "course_a", "course_b").agg(
+        F.count(F.lit(1)).alias("students")
     )
 
 
@@ -887,3 +910,11 @@ UNION ALL SELECT 'dim_students', CAST(count(*) AS BIGINT) FROM students_current
 UNION ALL SELECT 'dim_date', CAST(date_diff('day', DATE '2024-01-01', DATE '2026-12-31') + 1 AS BIGINT)
 UNION ALL SELECT 'fact_enrollments', CAST(count(*) AS BIGINT) FROM fact
 """
+
+COURSE_PAIRS_PER_TERM_SQL = WAREHOUSE_CTE + """
+, taken AS (SELECT DISTINCT student_id, course_id, CAST(year(enrollment_date) AS INTEGER) AS year, semester FROM fact)
+SELECT a.year, a.semester, a.course_id AS course_a, b.course_id AS course_b, CAST(count(*) AS BIGINT) AS students
+FROM taken a JOIN taken b ON a.student_id = b.student_id AND a.year = b.year
+  AND a.semester IS NOT DISTINCT FROM b.semester AND a.course_id < b.course_id
+GROUP BY ALL
+"""

@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from stellate import model
 from stellate.functions.dates import calendar
 from stellate.operators import checks
-from stellate.operators.facts import bind_fact, course_lookup, with_row_keys
+from stellate.operators.facts import bind_fact, course_lookup, unmatched_reasons, with_row_keys
 from stellate.operators.scd import STATE, LoadConflict, scd1_merge, scd2_merge, type1_columns, type2_columns
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
 from stellate.sources.tables import feed_before, read_table, run_dates, snapshot
@@ -270,7 +270,7 @@ class WarehouseStore:
 
     def record_failure(self, run_date: dt.date, attempt: str, reason: str) -> None:
         """Remember a run that failed on its data, so a resumed load moves past it."""
-        row = (run_date, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason[:2000])
+        row = (run_date, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
         self.spark.createDataFrame([row], FAILED_RUN_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.gen_root}/failed_runs"
         )
@@ -322,17 +322,25 @@ def run_load(
     *,
     base: Manifest | None | str = "latest",
     publish: bool = True,
+    feed: DataFrame | None = None,
     calendar_start: dt.date = model.CALENDAR_START,
     calendar_end: dt.date = model.CALENDAR_END,
 ) -> Manifest:
-    """Load one run date on top of ``base`` (by default the latest published run).
+    """Load one run date on top of ``base`` (by default the last published run before it).
 
+    A date that is published already stays as it is, unless ``base`` is given.
+    ``feed`` replaces the enrollments that the source received before the date.
     Returns the manifest of the attempt. Raises :class:`LoadConflict` or
     :class:`CheckFailed` without publishing when the run cannot be loaded.
     """
     tune_for_warehouse(spark)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    prev = store.manifest() if base == "latest" else base
+    if base == "latest":
+        prev = store.manifest(run_date)
+        if prev and prev.run_date == run_date:
+            return prev
+    else:
+        prev = base
     attempt = uuid.uuid4().hex[:12]
     folder = f"{store.gen_root}/runs/{run_date.isoformat()}/{attempt}"
     paths: dict[str, list[str]] = {}
@@ -346,7 +354,8 @@ def run_load(
     for dim in model.DIMENSIONS:
         rows = snapshot(read_table(spark, source_dir, dim.source), run_date)
         staged[dim.source] = rows
-    feed = feed_before(read_table(spark, source_dir, model.FEED), run_date)
+    if feed is None:
+        feed = feed_before(read_table(spark, source_dir, model.FEED), run_date)
 
     # The four dimension merges are independent: submit their Spark jobs from
     # parallel threads so small merges overlap instead of queueing.
@@ -467,9 +476,14 @@ def run_load(
     # checks of the dimensions and the calendar run meanwhile
     m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
     settled = [t for t in model.WAREHOUSE_TABLES if t != model.FACT_TABLE]
-    check_pool = ThreadPoolExecutor(max_workers=1)
+    check_pool = ThreadPoolExecutor(max_workers=2)
     dims_checked = check_pool.submit(verify, store, m, settled)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
+    unmatched = unmatched_reasons(
+        feed, *(opens[d.table] for d in (model.STUDENTS, model.COURSES, model.INSTRUCTORS)),
+        staged[model.COURSES.source], calendar_start, calendar_end,
+    )
+    dropped = check_pool.submit(unmatched.groupBy("reason").count().collect)
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
     staged_obs = Observation()
     fact = bind_fact(
@@ -493,7 +507,9 @@ def run_load(
     counts[f"{model.FACT_TABLE}.rows"] = fact_n
     counts[f"{model.FACT_TABLE}.current_rows"] = fact_n
     counts["staged.enrollments"] = staged_n
-    counts["dropped.enrollments"] = max(staged_n - fact_n, 0)
+    by_reason = {r["reason"]: r["count"] for r in dropped.result()}
+    counts["dropped.enrollments"] = sum(by_reason.values())
+    counts.update({f"dropped.enrollments.{reason}": n for reason, n in by_reason.items()})
     steps.done(model.FACT_TABLE)
     try:
         verify(store, m, [model.FACT_TABLE])

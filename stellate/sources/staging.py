@@ -187,8 +187,8 @@ def file_verdicts(judged: DataFrame) -> DataFrame:
     )
 
 
-def staged_rows(judged: DataFrame, entity: str) -> DataFrame:
-    """Typed rows of the entity's files that hold no bad line."""
+def staged_rows(judged: DataFrame, entity: str, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Typed rows of the entity's files that hold no bad line, behind the columns ``keep`` of their lines."""
     cols = EXTRACTS[entity]
     mine = judged.where(F.col("entity") == entity)
     rejected = mine.where(F.col("problem").isNotNull()).select("file_name").distinct()
@@ -202,7 +202,7 @@ def staged_rows(judged: DataFrame, entity: str) -> DataFrame:
             return F.to_date(v, "yyyy-MM-dd").alias(c.name)
         return v.alias(c.name)
 
-    return good.select("file_name", "line_no", *[typed(c) for c in cols])
+    return good.select(*keep, *[typed(c) for c in cols])
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
