@@ -6,8 +6,10 @@ the share of toxic text, the loss of calling unlabelled text clean is corrected
 by the part that the toxic documents in it cause, and that difference is kept
 from falling below zero, where a flexible model would start to overfit.
 
-The model is linear in the distinct words of a text and their beginnings, so a
-word has one weight, which each Python worker works out once.
+The model is linear in the distinct words of a text, their beginnings, and the
+beginnings that several of its words share: where words are inflected or
+compounded, one such word can be chance and several are a sign. Each Python
+worker works out a word's features once.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 STEMS = (4, 5, 6)
 CACHED_WORDS = 400_000
+#: Likelihood ratio statistic from which a feature tells; about one in 30,000 reaches it by chance.
+SIGNIFICANT = 16
 
 
 def word_features(word: str) -> list[int]:
@@ -36,8 +40,9 @@ def word_features(word: str) -> list[int]:
 
 
 def text_features(text: str) -> np.ndarray:
-    """Features of the distinct words of a text, each once."""
-    return np.unique(np.array([f for w in set(WORDS.findall(text.lower())) for f in word_features(w)], np.int32))
+    """Features of the distinct words of a text, each once; those of several words also count ``FEATURES`` higher."""
+    found, n = np.unique(np.array([f for w in set(WORDS.findall(text.lower())) for f in word_features(w)], np.int32), return_counts=True)
+    return np.concatenate([found, found[n > 1] + np.int32(FEATURES)])
 
 
 def softplus(z: np.ndarray) -> np.ndarray:
@@ -65,28 +70,36 @@ def without_copies(rows: list[np.ndarray]) -> list[np.ndarray]:
     return kept
 
 
+def significance(toxic: np.ndarray, other: np.ndarray, positive: int, unlabelled: int) -> np.ndarray:
+    """Likelihood ratio statistic of each feature's counts against equal shares in toxic and unlabelled documents."""
+    n, share = toxic + other, positive / (positive + unlabelled)
+    return 2 * (toxic * np.log(np.maximum(toxic, 1) / (n * share)) + other * np.log(np.maximum(other, 1) / (n * (1 - share))))
+
+
 def fit(
-    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, lift: float = 5, steps: int = 600, rate: float = 0.1, decay: float = 1e-4
+    positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, lift: float = 5, steps: int = 600, rate: float = 0.1, decay: float = 1e-3
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative positive-unlabelled logistic risk.
 
     Only features count that are ``lift`` times as frequent in toxic documents
-    as in unlabelled ones, and that enough toxic documents have. A word that only
-    toxic documents have is 1 / ``prior`` times as frequent; half of that is enough.
+    as in unlabelled ones, by more than chance explains. How many of all toxic
+    documents have them doesn't matter, so signs of a rare language or kind of abuse
+    count too. A word that only toxic documents have is 1 / ``prior`` times as
+    frequent; half of that is enough.
     """
     positive, unlabelled = without_copies(positive), without_copies(unlabelled)
     if not positive or not unlabelled:
-        return np.zeros(FEATURES), -60.0
+        return np.zeros(2 * FEATURES), -60.0
     lift = min(lift, 0.5 / prior)
     rows = [*positive, *unlabelled]
-    kept, at = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]), return_inverse=True)
-    spans = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int64)
-    doc = np.repeat(np.arange(len(rows)), np.diff(spans))
-    split = spans[len(positive)]
-    toxic, other = np.bincount(at[:split], minlength=len(kept)), np.bincount(at[split:], minlength=len(kept))
-    telling = (toxic >= max(6, len(positive) // 40)) & (toxic / len(positive) >= lift * other / len(unlabelled))
-    use = telling[at]
-    at, doc = at[use], doc[use]
+    toxic, other = (np.bincount(np.concatenate(part), minlength=2 * FEATURES) for part in (positive, unlabelled))
+    telling = (toxic > 0) & (toxic / len(positive) >= lift * other / len(unlabelled))
+    telling[telling] = significance(toxic[telling], other[telling], len(positive), len(unlabelled)) >= SIGNIFICANT
+    kept = np.flatnonzero(telling)
+    used = [r[telling[r]] for r in rows]
+    doc = np.repeat(np.arange(len(rows)), list(map(len, used)))
+    at = np.searchsorted(kept, np.concatenate(used))
+    pull = decay * toxic[kept] / len(positive)  # in proportion, else rare features would hardly get a weight
     n, p, w, bias = len(kept), len(positive), np.zeros(len(kept)), float(np.log(prior / (1 - prior)))
     first, second = np.zeros(n + 1), np.zeros(n + 1)
     for t in range(1, steps + 1):
@@ -100,11 +113,11 @@ def fit(
         else:  # step back up until the estimate is a possible risk again
             g[:p] = prior * s[:p] / p
             g[p:] = -s[p:] / (len(rows) - p)
-        slope = np.append(np.bincount(at, g[doc], n) + decay * w, g.sum())
+        slope = np.append(np.bincount(at, g[doc], n) + pull * w, g.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         move = rate * (first / (1 - 0.9**t)) / (np.sqrt(second / (1 - 0.99**t)) + 1e-8)
         w, bias = w - move[:-1], bias - float(move[-1])
-    weights = np.zeros(FEATURES)
+    weights = np.zeros(2 * FEATURES)
     weights[kept] = w
     return weights, bias
 
@@ -132,7 +145,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, positives
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic")).where(usable & F.col("toxic").isNotNull()).dropDuplicates(["doc_id"])
     toxic, marked = known.agg(F.coalesce(F.sum((F.col("toxic") == 1).cast("long")), F.lit(0)), F.count(F.lit(1))).first()
     if not toxic:
-        return np.zeros(FEATURES), -60.0
+        return np.zeros(2 * FEATURES), -60.0
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(usable)
     share = min(1.0, positives / toxic)
     ids = known.where((F.col("toxic") == 1) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))))
@@ -157,12 +170,16 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
             scores = []
             for t in b.column(1):
                 found: set[int] = set()
+                shared: set[int] = set()
                 for w in set(WORDS.findall((t.as_py() or "").lower())):
                     telling = known.get(w)
                     if telling is None:
-                        telling = known[w] = tuple(f for f in word_features(w) if weights[f])
-                    found.update(telling)
-                scores.append(float(sigmoid(np.float64(weights[sorted(found)].sum(dtype=np.float64) + bias))))
+                        telling = known[w] = tuple(f for f in word_features(w) if weights[f] or weights[f + FEATURES])
+                    for f in telling:
+                        if f in found:
+                            shared.add(f + FEATURES)
+                        found.add(f)
+                scores.append(float(sigmoid(np.float64(weights[sorted(found | shared)].sum(dtype=np.float64) + bias))))
             if len(known) > CACHED_WORDS:
                 known.clear()
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
