@@ -25,6 +25,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
+RUN = re.compile(r"[A-Za-z0-9]{4,}")
+TURN = re.compile(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")
 KEYWORDS = ("passw", "secret", "token", "api")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "live")
@@ -50,13 +52,30 @@ def looks_random(value: str) -> bool:
     return sum(c * math.log2(n / c) for c in Counter(value).values()) >= 3 * n
 
 
+def joins_words(value: str) -> bool:
+    """Whether a string is words and numbers joined by signs, as in compounds, paths and web addresses.
+
+    A key mixes digits and letters in an unbroken run. A word may have one number
+    at its end, so for shorter runs only further turns between digits, small and
+    capital letters count.
+    """
+    runs = RUN.findall(value)
+    mixed = [r for r in runs if not r.isalpha() and not r.isdigit()]
+    if not mixed:
+        return True
+    return max(map(len, mixed)) < 20 and sum(max(0, len(TURN.findall(r)) - 1) for r in runs) < 2
+
+
 def candidates(text: str, base: list[tuple[int, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Strings that may be live credentials: start, end and hash. A string in a base span counts once."""
+    """Strings that may be live credentials: start, end and hash. A string in a base span counts once.
+
+    An assigned value is named as a secret and may consist of words; other strings may not.
+    """
     spans = {(end - len(value), end): value for _, _, end, value in base}
     if not text.isalpha():
         inside = sorted(spans)
         for m in RANDOM.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, e in inside):
+            if not any(s < m.end() and m.start() < e for s, e in inside) and not joins_words(m[0]):
                 spans[m.span()] = m[0]
     return [(s, e, hashlib.sha256(v.encode()).hexdigest()[:32]) for (s, e), v in sorted(spans.items()) if looks_random(v)]
 
