@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.llm import (
+    collocations,
     credentials,
     decontamination,
+    filter_audit,
     language,
     packing,
     prefix_counts,
+    quality_rules,
     sharding,
     shingle_join,
     toxicity,
@@ -101,3 +104,19 @@ def link_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that contain benchmark passages, with the items found in them."""
     return decontamination.find_benchmark_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def mine_document_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language, each at least 30 times in the documents."""
+    return collocations.mine_phrases(read_table(spark, source_dir, "documents"), limit=2000, least=30)
+
+
+def judge_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality measures of every document and whether it is kept, by rules learnt from the labels."""
+    judged = quality_rules.judge_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def audit_document_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove per language, in every order they could run."""
+    return filter_audit.audit_text_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
