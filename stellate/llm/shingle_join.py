@@ -2,7 +2,10 @@
 
 All documents put their shingles in one order: rare ones first, frequent ones
 last, by hash within each. Two documents that are similar enough then share a
-shingle near the start of both lists, so only these prefixes are indexed:
+shingle near the start of both lists, so only these prefixes are indexed. Most texts
+drop out before that: where more than a fifth of a text's shingles occur in no other
+text, nothing can be similar enough. A third of all shingles, chosen by hash, is counted
+for this. The prefixes of the others hold two kinds of keys:
 
 * Rare shingles are indexed one by one. How many of them a pair has in common
   bounds its overlap from above, and most chance hits fail that bound.
@@ -37,6 +40,8 @@ PERCENT = 80
 #: A shingle is frequent from this many documents on, or from a two-millionth of all shingles, which bounds the table of them.
 FREQUENT = 24
 FREQUENT_SHARE = 2_000_000
+#: Shingles with a hash below this are counted to find texts that stand alone.
+SAMPLED = np.uint64((1 << 64) // 3)
 CHUNK_SHINGLES = 3_000_000
 BLOCK = 1000
 CACHED_WORDS = 500_000
@@ -149,18 +154,19 @@ def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             rows = []
             for t in b.column(1):
                 s = shingle_set(t.as_py())
+                sampled = s[: np.searchsorted(s, SAMPLED)]
                 node, new = set_key(s), False
                 if len(s) and node not in seen:
                     seen.add(node)
                     new = True
                 singles, pairs, cut, rest = prefix(s, sent.value) if new else (s[:0], s[:0], 0, 0)
-                rows.append((node, len(s), cut - (1 << 63), rest, singles.tobytes() if new else None, pairs.tobytes() if new else None))
-            cols = list(zip(*rows, strict=True)) or [()] * 6
-            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
-            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "cut", "rest", "singles", "pairs"])
+                rows.append((node, len(s), cut - (1 << 63), rest, *(k.tobytes() if new else None for k in (sampled, singles, pairs))))
+            cols = list(zip(*rows, strict=True)) or [()] * 7
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 3
+            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "cut", "rest", "sampled", "singles", "pairs"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, node long, n long, cut long, rest long, singles binary, pairs binary"
+        run, "doc_id long, node long, n long, cut long, rest long, sampled binary, singles binary, pairs binary"
     )
 
 
@@ -177,6 +183,32 @@ def _entries(index: DataFrame, column: str) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "node")
 
 
+def _alone(entries: DataFrame) -> DataFrame:
+    """``node`` and ``own``, how many of its keys no other node has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def own(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            last = np.append(first[1:], len(keys)) - 1
+            node, n = np.unique(nodes[first[nodes[first] == nodes[last]]], return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(node), pa.array(n)], names=["node", "own"])
+
+        for b in batches:
+            keys, nodes = np.concatenate([keys, b.column(0).to_numpy()]), np.concatenate([nodes, b.column(1).to_numpy()])
+            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if whole:
+                yield own(keys[:whole], nodes[:whole])
+            keys, nodes = keys[whole:], nodes[whole:]
+            if len(keys) > 2:  # of a long run, its first and last node say enough
+                keys, nodes = keys[[0, -1]], nodes[[0, -1]]
+        if len(keys):
+            yield own(keys, nodes)
+
+    return entries.mapInArrow(run, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
+
+
 def _meetings(entries: DataFrame, every_pair: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of nodes under the same key with their number of keys ``n``; or else a path through each key's nodes."""
 
@@ -272,12 +304,17 @@ def join_documents(docs: DataFrame) -> DataFrame:
     index = _index(docs, frequent_shingles(docs)).checkpoint()
     nodes = index.where("singles is not null").groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "cut", "rest")), F.min("doc_id").alias("doc_id"))
 
+    # A partner must have PERCENT of a text's shingles, so few of them can be the text's own.
+    alone = _alone(_entries(index, "sampled")).join(nodes, "node").where(100 * F.col("own") > (100 - PERCENT) * F.col("n")).select("node")
+    index = index.drop("sampled")
+    shared = index.join(alone, "node", "left_anti").checkpoint()
+
     side = {k: nodes.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("n", "cut", "rest"))) for k in "ab"}
-    singles = _meetings(_entries(index, "singles"), every_pair=True).join(side["a"], "a").join(side["b"], "b")
+    singles = _meetings(_entries(shared, "singles"), every_pair=True).join(side["a"], "a").join(side["b"], "b")
     unseen = F.when(F.col("cut_a") < F.col("cut_b"), F.col("rest_a")).when(F.col("cut_a") > F.col("cut_b"), F.col("rest_b")).otherwise(F.least("rest_a", "rest_b"))
     possible = (100 + PERCENT) * (F.col("n") + unseen) >= PERCENT * (F.col("n_a") + F.col("n_b"))
     alike = (100 * F.least("n_a", "n_b")) >= (PERCENT * F.greatest("n_a", "n_b"))
-    candidates = singles.where(possible & alike).select("a", "b").union(_meetings(_entries(index, "pairs"), every_pair=False).select("a", "b"))
+    candidates = singles.where(possible & alike).select("a", "b").union(_meetings(_entries(shared, "pairs"), every_pair=False).select("a", "b"))
 
     groups = connected_components(candidates).checkpoint()
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
