@@ -7,16 +7,16 @@ drop out before that: where more than a fifth of a text's shingles occur in no o
 text, nothing can be similar enough. A third of all shingles, chosen by hash, is counted
 for this. The prefixes of the others hold two kinds of keys:
 
-* Rare shingles are indexed one by one. How many of them a pair has in common
-  bounds its overlap from above, and most chance hits fail that bound.
+* Rare shingles are indexed one by one.
 * A document with frequent shingles in its prefix consists mostly of them. Single
   ones would join it to everything that quotes the same passage. So its list of
   frequent shingles is extended beyond the prefix, and neighbours in it are indexed
   as two-shingle combinations. Each difference between two lists parts at most one
   pair of shared neighbours, which tells how many combinations are enough.
 
-The surviving candidates fall into small groups. The sets of a group meet in one
-task, a large group's in blocks, and every pair in it is verified exactly. Links
+The texts under a key form a chain by size, broken where neighbours differ too much, and
+never pairs: a chain holds together whatever may be similar in it. Chains that share
+texts form a group, most of them small. The sets of a group meet in one task, a large group's in blocks, and every pair in it is verified exactly. Links
 leave the task as a spanning forest, never as pairs.
 """
 
@@ -46,7 +46,6 @@ CHUNK_SHINGLES = 3_000_000
 BLOCK = 1000
 CACHED_WORDS = 500_000
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, WORDS + 2)]
-_TOP = np.uint64((1 << 64) - 1)
 
 
 
@@ -126,8 +125,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(often.column(0).to_numpy().view(np.uint64))
 
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """What is indexed of a set: single rare shingles, combinations, the last single's hash and the shingles behind it."""
+def prefix(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What is indexed of a set: single rare shingles, and combinations of frequent ones."""
     n = len(shingles)
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
@@ -135,12 +134,12 @@ def prefix(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.n
     length = n - (-(-PERCENT * n // 100)) + 1
     singles = rare[:length]
     if len(singles) == length:
-        return singles, common[:0], int(singles[-1]), n - length
+        return singles, common[:0]
     # Shared neighbours among n + m shingles: at least (n + m) / 3 - 1 at 80 per cent, from overlap less differences.
     both = n + -(-PERCENT * n // 100)
     shared = -(-both * (3 * PERCENT - 100 - PERCENT) // (100 + PERCENT)) - 1
     pairs = _mix(common[:-1] * _FACTORS[0] + common[1:] * _FACTORS[1])
-    return singles, np.sort(pairs)[: max(0, len(pairs) - shared + 1)] if shared > 0 else pairs[:0], int(_TOP), n - len(singles)
+    return singles, np.sort(pairs)[: max(0, len(pairs) - shared + 1)] if shared > 0 else pairs[:0]
 
 
 def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -159,28 +158,28 @@ def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(s) and node not in seen:
                     seen.add(node)
                     new = True
-                singles, pairs, cut, rest = prefix(s, sent.value) if new else (s[:0], s[:0], 0, 0)
-                rows.append((node, len(s), cut - (1 << 63), rest, *(k.tobytes() if new else None for k in (sampled, singles, pairs))))
-            cols = list(zip(*rows, strict=True)) or [()] * 7
-            kinds = [pa.int64()] * 4 + [pa.binary()] * 3
-            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "cut", "rest", "sampled", "singles", "pairs"])
+                singles, pairs = prefix(s, sent.value) if new else (s[:0], s[:0])
+                rows.append((node, len(s), *(k.tobytes() if new else None for k in (sampled, singles, pairs))))
+            cols = list(zip(*rows, strict=True)) or [()] * 5
+            kinds = [pa.int64()] * 2 + [pa.binary()] * 3
+            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "sampled", "singles", "pairs"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, node long, n long, cut long, rest long, sampled binary, singles binary, pairs binary"
+        run, "doc_id long, node long, n long, sampled binary, singles binary, pairs binary"
     )
 
 
 def _entries(index: DataFrame, column: str) -> DataFrame:
-    """The index turned round: a row for each key and node, sorted by key within partitions."""
+    """The index turned round: a row for each key and node, sorted by key and size within partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keys = [np.frombuffer(k, np.int64) for k in b.column(1).to_pylist()]
-            nodes = np.repeat(b.column(0).to_numpy(), [len(k) for k in keys])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])), pa.array(nodes)], names=["key", "node"])
+            keys = [np.frombuffer(k, np.int64) for k in b.column(2).to_pylist()]
+            nodes, sizes = (np.repeat(b.column(i).to_numpy(), [len(k) for k in keys]) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (np.concatenate([*keys, np.zeros(0, np.int64)]), nodes, sizes))], names=["key", "node", "n"])
 
-    rows = index.where(F.octet_length(column) > 0).select("node", column).mapInArrow(run, "key long, node long")
-    return rows.repartition("key").sortWithinPartitions("key", "node")
+    rows = index.where(F.octet_length(column) > 0).select("node", "n", column).mapInArrow(run, "key long, node long, n long")
+    return rows.repartition("key").sortWithinPartitions("key", "n", "node")
 
 
 def _alone(entries: DataFrame) -> DataFrame:
@@ -209,40 +208,17 @@ def _alone(entries: DataFrame) -> DataFrame:
     return entries.mapInArrow(run, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
 
 
-def _meetings(entries: DataFrame, every_pair: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` of nodes under the same key with their number of keys ``n``; or else a path through each key's nodes."""
+def _chains(entries: DataFrame) -> DataFrame:
+    """Edges ``a``, ``b`` between neighbours under a key whose sizes allow them to be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-        def meet(keys: np.ndarray, nodes: np.ndarray) -> Iterator[pa.RecordBatch]:
-            new = np.ones(len(keys), bool)
-            new[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-            keys, nodes = keys[new], nodes[new]
-            at, apart = np.arange(len(keys)), 1
-            while True:
-                at = at[at + apart < len(keys)]
-                at = at[keys[at] == keys[at + apart]]
-                if not len(at):
-                    return
-                for i in range(0, len(at), 100_000):
-                    part = at[i : i + 100_000]
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[part]), pa.array(nodes[part + apart])], names=["a", "b"])
-                if not every_pair:
-                    return
-                apart += 1
-
+        last = np.zeros((3, 0), np.int64)
         for b in batches:
-            keys, nodes = np.concatenate([keys, b.column(0).to_numpy()]), np.concatenate([nodes, b.column(1).to_numpy()])
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if not every_pair and whole == 0 and len(keys) > 1:
-                whole = len(keys) - 1  # a long run may be cut anywhere: its last node goes on
-            if whole:
-                yield from meet(keys[: whole + (not every_pair)], nodes[: whole + (not every_pair)])
-                keys, nodes = keys[whole:], nodes[whole:]
-        yield from meet(keys, nodes)
+            key, node, n = last = np.concatenate([last[:, -1:], [c.to_numpy() for c in b.columns]], 1)
+            near = (key[1:] == key[:-1]) & (100 * n[:-1] >= PERCENT * n[1:]) & (node[1:] != node[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(node[:-1][near]), pa.array(node[1:][near])], names=["a", "b"])
 
-    return entries.mapInArrow(run, "a long, b long").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return entries.mapInArrow(run, "a long, b long").distinct()
 
 
 def verified_links(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -302,20 +278,14 @@ def join_documents(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     index = _index(docs, frequent_shingles(docs)).checkpoint()
-    nodes = index.where("singles is not null").groupBy("node").agg(*(F.first(c).alias(c) for c in ("n", "cut", "rest")), F.min("doc_id").alias("doc_id"))
+    nodes = index.where("singles is not null").groupBy("node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
 
     # A partner must have PERCENT of a text's shingles, so few of them can be the text's own.
     alone = _alone(_entries(index, "sampled")).join(nodes, "node").where(100 * F.col("own") > (100 - PERCENT) * F.col("n")).select("node")
     index = index.drop("sampled")
     shared = index.join(alone, "node", "left_anti").checkpoint()
 
-    side = {k: nodes.select(F.col("node").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in ("n", "cut", "rest"))) for k in "ab"}
-    singles = _meetings(_entries(shared, "singles"), every_pair=True).join(side["a"], "a").join(side["b"], "b")
-    unseen = F.when(F.col("cut_a") < F.col("cut_b"), F.col("rest_a")).when(F.col("cut_a") > F.col("cut_b"), F.col("rest_b")).otherwise(F.least("rest_a", "rest_b"))
-    possible = (100 + PERCENT) * (F.col("n") + unseen) >= PERCENT * (F.col("n_a") + F.col("n_b"))
-    alike = (100 * F.least("n_a", "n_b")) >= (PERCENT * F.greatest("n_a", "n_b"))
-    candidates = singles.where(possible & alike).select("a", "b").union(_meetings(_entries(shared, "pairs"), every_pair=False).select("a", "b"))
-
+    candidates = _chains(_entries(shared, "singles")).union(_chains(_entries(shared, "pairs")))
     groups = connected_components(candidates).checkpoint()
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
