@@ -11,12 +11,13 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate import model
 from stellate.plans.warehouse import CheckFailed, WarehouseStore, run_load
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
+from stellate.sources.records import find_records, folder_lines
 from stellate.sources.staging import EXTRACTS, bad_lines, judged_lines, staged_rows
 from stellate.sources.tables import read_table, table_path
 
@@ -24,19 +25,14 @@ log = logging.getLogger("stellate.load")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, delivered_on: dt.date) -> DataFrame:
-    """The lines of a folder of CSV extracts (``students.csv`` or ``students_1.csv``) as one delivery.
+    """The records of a folder of CSV extracts (``students.csv`` or ``students_1.csv``) as one delivery.
 
-    Numbering the lines sorts each file in one task, which spills when it has to.
+    A record whose quoted fields hold line breaks is one ``line``, numbered by its first
+    line; one that never ends has a NULL ``line``.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
-    )
-    number = F.row_number().over(Window.partitionBy("file_name").orderBy("_block", "_row"))
     name = F.when(F.col("file_name").contains("_"), F.col("file_name")).otherwise(F.regexp_replace("file_name", r"\.csv$", "_1.csv"))
-    return lines.select(name.alias("file_name"), number.cast("long").alias("line_no"), "line", F.lit(delivered_on).alias("delivered_on"))
+    records = find_records(folder_lines(spark, folder))
+    return records.select(name.alias("file_name"), F.col("first_line").alias("line_no"), F.col("text").alias("line"), F.lit(delivered_on).alias("delivered_on"))
 
 
 def load_deliveries(lines: DataFrame, root: str) -> WarehouseStore:

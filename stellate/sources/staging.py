@@ -70,7 +70,9 @@ EXTRACTS: dict[str, tuple[SourceColumn, ...]] = {
     ),
 }
 
-# A comma that is followed by an even number of quotes lies outside quotes.
+# A field up to its comma: unquoted text and quoted pieces, in which a doubled quote is text.
+FIELD = r'((?:[^",]++|"[^"]*+(?:""[^"]*+)*+")*+),'
+# A comma that is followed by an even number of quotes lies outside quotes. Only lines with an odd quote need this slow search.
 FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -81,12 +83,13 @@ HEADER_BROADCAST_LIMIT = 1_000_000
 
 
 def entity_of(file_name: Column) -> Column:
-    """The file name text before its last '_'."""
-    return F.regexp_extract(file_name, r"^(.*)_[^_]*$", 1)
+    """The file name text before its first '_'."""
+    return F.regexp_extract(file_name, "^([^_]*)_", 1)
 
 
 def raw_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SPLIT, -1)
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return F.when(quotes % 2 == 0, split_fields(line)).otherwise(F.split(line, FIELD_SPLIT, -1))
 
 
 def decode_field(raw: Column) -> Column:
@@ -109,6 +112,11 @@ def _is_date(v: Column) -> Column:
     return v.rlike(DATE_PATTERN) & F.try_to_date(v, "yyyy-MM-dd").isNotNull()
 
 
+def split_fields(text: Column) -> Column:
+    """The raw fields of a text with paired quotes, found from left to right."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD), F.lit(1))
+
+
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its fields decoded by header name and its first problem.
 
@@ -116,33 +124,30 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     header name to decoded field), ``problem`` and ``column`` (NULL when the
     line is good).
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.split(F.col("line"), ",", -1).alias("_header")
-    )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", F.split(F.col("line"), ",", -1).alias("header"))
     # One header per file: broadcast it when the file count allows, so a file
     # holding a large share of all lines is never gathered into one task.
     if headers.count() <= HEADER_BROADCAST_LIMIT:
         headers = F.broadcast(headers)
-    data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left")
-    fields = F.transform(raw_fields(F.col("line")), decode_field)
-    data = data.select(
-        "file_name",
-        "line_no",
-        "delivered_on",
-        "line",
-        entity_of(F.col("file_name")).alias("entity"),
-        F.coalesce(F.size("_header"), F.lit(0)).alias("_n_header"),
-        F.size(raw_fields(F.col("line"))).alias("_n_fields"),
-        F.when(
-            F.size(raw_fields(F.col("line"))) == F.size("_header"),
-            F.map_from_arrays(F.col("_header"), fields),
-        ).alias("values"),
-    )
-    problem = F.when(F.trim(F.col("line")) == "", F.struct(F.lit("blank").alias("p"), F.lit(None).cast("string").alias("c")))
-    problem = problem.when(
-        F.col("_n_fields") != F.col("_n_header"),
-        F.struct(F.lit("field_count").alias("p"), F.lit(None).cast("string").alias("c")),
-    )
+    data = lines.where(F.col("line_no") > 1).join(headers, "file_name", "left").withColumn("entity", entity_of(F.col("file_name")))
+    data = data.withColumn("raw", raw_fields(F.col("line"))).withColumn("fields", F.transform("raw", decode_field))
+    judged = judge_fields(data, blank=F.trim("line") == "")
+    return judged.select("file_name", "line_no", "delivered_on", "entity", "values", "problem", "column")
+
+
+def judge_fields(data: DataFrame, blank: Column, whole: Column | None = None) -> DataFrame:
+    """Adds ``values`` by header name, and the first ``problem`` with its ``column``, to rows of ``entity``, ``header`` and ``fields``.
+
+    ``whole`` is false for records without a proper end.
+    """
+    counted = F.size("fields") == F.size("header")
+    data = data.withColumn("values", F.when(counted, F.map_from_arrays(F.col("header"), F.col("fields"))))
+
+    def found(name: str, column: Column | None = None) -> Column:
+        return F.struct(F.lit(name).alias("p"), (F.lit(None) if column is None else column).cast("string").alias("c"))
+
+    problem = F.when(F.lit(False) if whole is None else ~whole, found("unclosed")).when(blank, found("blank"))
+    problem = problem.when(~F.coalesce(counted, F.lit(False)), found("field_count"))
     for entity, cols in EXTRACTS.items():
         in_entity = F.col("entity") == entity
 
@@ -162,19 +167,11 @@ def judged_lines(lines: DataFrame) -> DataFrame:
             F.lit(None).cast("string"),
         )
         problem = (
-            problem.when(in_entity & too_long.isNotNull(), F.struct(F.lit("too_long").alias("p"), too_long.alias("c")))
-            .when(in_entity & bad_int.isNotNull(), F.struct(F.lit("bad_integer").alias("p"), bad_int.alias("c")))
-            .when(in_entity & bad_date.isNotNull(), F.struct(F.lit("bad_date").alias("p"), bad_date.alias("c")))
+            problem.when(in_entity & too_long.isNotNull(), found("too_long", too_long))
+            .when(in_entity & bad_int.isNotNull(), found("bad_integer", bad_int))
+            .when(in_entity & bad_date.isNotNull(), found("bad_date", bad_date))
         )
-    return data.withColumn("_problem", problem).select(
-        "file_name",
-        "line_no",
-        "delivered_on",
-        "entity",
-        "values",
-        F.col("_problem.p").alias("problem"),
-        F.col("_problem.c").alias("column"),
-    )
+    return data.withColumn("_problem", problem).withColumns({"problem": F.col("_problem.p"), "column": F.col("_problem.c")}).drop("_problem")
 
 
 def file_verdicts(judged: DataFrame) -> DataFrame:
@@ -205,8 +202,8 @@ def staged_rows(judged: DataFrame, entity: str, keep: tuple[str, ...] = ("file_n
     return good.select(*keep, *[typed(c) for c in cols])
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("problem").isNotNull()).select("file_name", "line_no", "problem", "column")
+def bad_lines(judged: DataFrame, number: str = "line_no") -> DataFrame:
+    return judged.where(F.col("problem").isNotNull()).select("file_name", number, "problem", "column")
 
 
 def rejected_files(judged: DataFrame) -> DataFrame:
@@ -243,7 +240,7 @@ def quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
     return rejected
 
 
-def _staging_dir(spark: SparkSession, entity: str) -> str:
+def new_staging_folder(spark: SparkSession, entity: str) -> str:
     base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/stellate-staging/{entity}/{uuid.uuid4().hex[:12]}"
 
@@ -251,7 +248,7 @@ def _staging_dir(spark: SparkSession, entity: str) -> str:
 def _stage_job(entity: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         lines = read_table(spark, source_dir, "extract_lines")
-        return stage_entity(lines, entity, _staging_dir(spark, entity))
+        return stage_entity(lines, entity, new_staging_folder(spark, entity))
 
     job.__name__ = f"stage_{entity}_csv"
     job.__doc__ = f"Validate and stage the {entity} extract files; rows of files without a bad line."
@@ -268,7 +265,7 @@ stage_enrollments_csv = _stage_job("enrollments")
 def reject_bad_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files that a bad line rejects; their lines are copied to a quarantine table."""
     lines = read_table(spark, source_dir, "extract_lines")
-    return quarantine(lines, _staging_dir(spark, "quarantine"))
+    return quarantine(lines, new_staging_folder(spark, "quarantine"))
 
 
 def check_extract_types(spark: SparkSession, source_dir: str) -> DataFrame:
