@@ -40,8 +40,9 @@ from pyspark.sql import types as T
 from stellate import model
 from stellate.functions.dates import calendar
 from stellate.operators import checks
-from stellate.operators.facts import bind_fact, course_lookup, unmatched_reasons, with_row_keys
+from stellate.operators.facts import bind_fact, course_lookup, unmatched_reasons
 from stellate.operators.scd import STATE, LoadConflict, scd1_merge, scd2_merge, type1_columns, type2_columns
+from stellate.plans.fact_refresh import StoredFact, changed_courses, few_changes, refresh_fact, write_months
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
 from stellate.sources.tables import feed_before, read_table, run_dates, snapshot
 
@@ -166,10 +167,11 @@ def _load_code_digest() -> str:
     """
     from stellate.functions import dates, measures
     from stellate.operators import facts, keys, scd
+    from stellate.plans import fact_refresh
     from stellate.sources import tables
 
     h = hashlib.sha1()
-    for mod in (model, dates, measures, facts, keys, scd, tables):
+    for mod in (model, dates, measures, facts, keys, scd, tables, fact_refresh):
         with open(mod.__file__, "rb") as fh:
             h.update(fh.read())
     with open(__file__, "rb") as fh:
@@ -193,7 +195,8 @@ class WarehouseStore:
         self.generation = self._current_generation()
 
     # generations and manifests -------------------------------------------------
-    def _read_json(self, path: str, schema: T.StructType) -> list:
+    def read_json(self, path: str, schema: T.StructType) -> list:
+        """The rows of a small table of notes; none if it doesn't exist yet."""
         try:
             return self.spark.read.schema(schema).json(path).collect()
         except AnalysisException as exc:
@@ -202,7 +205,7 @@ class WarehouseStore:
             raise
 
     def _current_generation(self) -> str:
-        rows = self._read_json(
+        rows = self.read_json(
             f"{self.root}/generations", T.StructType([T.StructField("generation", T.StringType())])
         )
         return max((r["generation"] for r in rows), default="0")
@@ -225,7 +228,7 @@ class WarehouseStore:
 
     def manifests(self) -> list[Manifest]:
         """Published runs, oldest first (one small row per run)."""
-        rows = self._read_json(f"{self.gen_root}/manifests", MANIFEST_SCHEMA)
+        rows = self.read_json(f"{self.gen_root}/manifests", MANIFEST_SCHEMA)
         latest: dict[dt.date, object] = {}
         for r in rows:
             prev = latest.get(r["run_date"])
@@ -276,7 +279,7 @@ class WarehouseStore:
         )
 
     def failed_runs(self) -> list:
-        return self._read_json(f"{self.gen_root}/failed_runs", FAILED_RUN_SCHEMA)
+        return self.read_json(f"{self.gen_root}/failed_runs", FAILED_RUN_SCHEMA)
 
     # tables -------------------------------------------------------------------
     def read(self, m: Manifest | None, table: str) -> DataFrame:
@@ -329,7 +332,8 @@ def run_load(
     """Load one run date on top of ``base`` (by default the last published run before it).
 
     A date that is published already stays as it is, unless ``base`` is given.
-    ``feed`` replaces the enrollments that the source received before the date.
+    ``feed`` replaces the enrollments that the source received before the date, and
+    the whole fact with them; else the fact of ``base`` is brought up to date.
     Returns the manifest of the attempt. Raises :class:`LoadConflict` or
     :class:`CheckFailed` without publishing when the run cannot be loaded.
     """
@@ -354,6 +358,7 @@ def run_load(
     for dim in model.DIMENSIONS:
         rows = snapshot(read_table(spark, source_dir, dim.source), run_date)
         staged[dim.source] = rows
+    whole_feed = feed is not None
     if feed is None:
         feed = feed_before(read_table(spark, source_dir, model.FEED), run_date)
 
@@ -476,7 +481,7 @@ def run_load(
     # checks of the dimensions and the calendar run meanwhile
     m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
     settled = [t for t in model.WAREHOUSE_TABLES if t != model.FACT_TABLE]
-    check_pool = ThreadPoolExecutor(max_workers=2)
+    check_pool = ThreadPoolExecutor(max_workers=3)
     dims_checked = check_pool.submit(verify, store, m, settled)
     opens = {d.table: store.read_open(m, d) for d in model.TYPE2}
     unmatched = unmatched_reasons(
@@ -485,28 +490,38 @@ def run_load(
     )
     dropped = check_pool.submit(unmatched.groupBy("reason").count().collect)
     lookup = course_lookup(opens[model.COURSES.table], staged[model.COURSES.source])
-    staged_obs = Observation()
-    fact = bind_fact(
-        feed.observe(staged_obs, F.count(F.lit(1)).alias("rows")),
-        opens[model.STUDENTS.table],
-        opens[model.INSTRUCTORS.table],
-        lookup,
-        store.read(m, model.CALENDAR_TABLE),
-        run_ts,
-        instructors_rows=counts[f"{model.INSTRUCTORS.table}.current_rows"],
-        courses_rows=counts[f"{model.COURSES.table}.current_rows"],
-    )
+
+    def bind(records: DataFrame) -> DataFrame:
+        return bind_fact(
+            records,
+            opens[model.STUDENTS.table],
+            opens[model.INSTRUCTORS.table],
+            lookup,
+            store.read(m, model.CALENDAR_TABLE),
+            run_ts,
+            instructors_rows=counts[f"{model.INSTRUCTORS.table}.current_rows"],
+            courses_rows=counts[f"{model.COURSES.table}.current_rows"],
+        )
+
+    staged_rows = check_pool.submit(feed.count)
     fact_path = f"{folder}/{model.FACT_TABLE}"
-    # the staged rows are counted while the fact is written, in the same pass over the feed
-    fact_n = _write_counted(with_row_keys(fact, "enrollment_sk").select(*model.FACT_COLUMNS), fact_path)
-    try:
-        staged_n = int(staged_obs.get["rows"])
-    except Exception:
-        staged_n = feed.count()
-    paths[model.FACT_TABLE] = [fact_path]
-    counts[f"{model.FACT_TABLE}.rows"] = fact_n
-    counts[f"{model.FACT_TABLE}.current_rows"] = fact_n
-    counts["staged.enrollments"] = staged_n
+    if whole_feed or prev is None or not prev.paths.get(model.FACT_TABLE) or not few_changes(counts):
+        fact = StoredFact(*write_months(bind(feed), fact_path, 0))
+    else:
+        # only what a changed version, changed course rows or new records bear on is bound again
+        before = course_lookup(store.read_open(prev, model.COURSES), snapshot(read_table(spark, source_dir, model.COURSES.source), prev.run_date))
+        courses = changed_courses(before, lookup)
+        changed_ids, old_keys = {"course_id": courses}, {"course_sk": before.join(courses, "course_id").select("course_sk").distinct()}
+        for dim in (model.STUDENTS, model.INSTRUCTORS):
+            changed_ids[dim.natural] = opens[dim.table].where(F.col(dim.surrogate) > prev.max_keys.get(dim.table, 0)).select(dim.natural)
+            old_keys[dim.surrogate] = store.read_open(prev, dim).join(changed_ids[dim.natural], dim.natural).select(dim.surrogate)
+        stored = StoredFact(prev.paths[model.FACT_TABLE], prev.counts[f"{model.FACT_TABLE}.rows"], prev.max_keys.get(model.FACT_TABLE, 0))
+        fact = refresh_fact(stored, lambda p: spark.read.schema(FACT_SCHEMA).parquet(*p), feed, bind, prev.run_date, changed_ids, old_keys, fact_path)
+    paths[model.FACT_TABLE] = fact.paths
+    max_keys[model.FACT_TABLE] = fact.max_key
+    counts[f"{model.FACT_TABLE}.rows"] = fact.rows
+    counts[f"{model.FACT_TABLE}.current_rows"] = fact.rows
+    counts["staged.enrollments"] = staged_rows.result()
     by_reason = {r["reason"]: r["count"] for r in dropped.result()}
     counts["dropped.enrollments"] = sum(by_reason.values())
     counts.update({f"dropped.enrollments.{reason}": n for reason, n in by_reason.items()})
