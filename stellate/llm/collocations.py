@@ -35,7 +35,7 @@ PERFECT = 1_000_000
 ABSORBED = 80
 UNKNOWN = "und"
 #: Bytes of text that a task counts, and takes apart, at a time; both only bound memory.
-SLICE = 1 << 22
+SLICE = 1 << 21
 SEGMENT = 1 << 20
 #: Bits of a filter: 16 MB, whatever the corpus.
 FILTER_BITS = 1 << 27
