@@ -17,12 +17,13 @@ same filter.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -42,6 +43,9 @@ FILTER_BITS = 1 << 27
 #: The first threshold lets this many times the wanted phrases through.
 SPARE = 4
 
+#: Texts that reach a Python worker together.
+BATCH_TEXTS = 1000
+
 PARTS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _WORD, _BLANK, _BREAK = 0, 1, 2
 _kind = np.zeros(256, np.uint8)
@@ -160,6 +164,10 @@ class PhraseFilter:
         place = keys % np.uint64(FILTER_BITS)
         return (self._sent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+    def release(self) -> None:
+        """Frees the executors' memory; a task that still needs the filter gets it again."""
+        self._sent.unpersist()
+
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
     """Languages and words of the texts, about ``SLICE`` bytes at a time; one text is never cut."""
@@ -270,6 +278,18 @@ def score_cuts(phrases: DataFrame, counts: DataFrame, size: int) -> DataFrame:
     return scored.select("lang", *PARTS, F.col("n").alias("a"), weakest.alias("cut"), whole.alias("whole")).select("lang", *PARTS, "a", "cut.l", "cut.r", "cut.score", "whole")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run meanwhile hand ``BATCH_TEXTS`` rows at a time to Python, so long texts don't pile up."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_TEXTS))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def mine_phrases(docs: DataFrame, limit: int = 2000, least: int = 30) -> DataFrame:
     """The ``limit`` best phrases of two to four words of every language.
 
@@ -285,9 +305,18 @@ def mine_phrases(docs: DataFrame, limit: int = 2000, least: int = 30) -> DataFra
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    words, totals = count_words(texts, least)
+    with small_batches(docs.sparkSession):
+        words, totals = count_words(texts, least)
+        top = _best_phrases(texts, words, limit, least)
+    return _written(top, words, totals, limit)
+
+
+def _best_phrases(texts: DataFrame, words: DataFrame, limit: int, least: int) -> DataFrame:
+    """Each language's first ``limit`` phrases as hashes of their words, and those that tie with the last."""
     single = words.select("lang", "w1", *(F.lit(0).cast("long").alias(p) for p in PARTS[1:]), "n")
-    pairs = count_pairs(texts, PhraseFilter(single), least)
+    common = PhraseFilter(single)
+    pairs = count_pairs(texts, common, least)
+    common.release()
     frequent = PhraseFilter(pairs)
     waiting = score_cuts(pairs, single, 2).withColumn("bound", F.expr(_score("a", "l", "a"))).checkpoint()
     settled, through = [], SPARE * limit
@@ -301,10 +330,11 @@ def mine_phrases(docs: DataFrame, limit: int = 2000, least: int = 30) -> DataFra
         settled.append(found.join(done, "lang", "left_semi").withColumn("place", place).where(F.col("place") <= limit).drop("place"))
         waiting = waiting.join(done, "lang", "left_anti").checkpoint()
         through *= SPARE
+    frequent.release()
     top = waiting.select("lang", *PARTS, "a", "l", "r", "score")
     for part in settled:
         top = top.union(part.select(top.columns))
-    return _written(top, words, totals, limit)
+    return top
 
 
 def _survivors(texts: DataFrame, pairs: DataFrame, thresholds: DataFrame, known: DataFrame, frequent: PhraseFilter, least: int) -> DataFrame:
