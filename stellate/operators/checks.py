@@ -49,25 +49,27 @@ def _label(tag: Column, names: Sequence[str]) -> Column:
 def duplicate_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Values that occur more than once: ``table_name, column_name, key_value, occurrences``.
 
-    All checked columns go through one aggregation: each row carries a small
-    tag for its column and the value, integral values as numbers and others as
-    text, so one shuffle serves every column and partial counts are combined
-    on the map side.
+    Whole numbers are first counted against bitmaps, one for every 32,768 neighbouring
+    values: where a bitmap has fewer bits than the column has rows, a value repeats.
+    Only values from such stretches are then grouped and counted, so the keys of a
+    sound table are never shuffled, only its bitmaps. Text is grouped right away.
     """
-    frames = []
+    numbers, texts = [], []
     for i, (name, col) in enumerate(columns):
         df = tables[name]
         integral = isinstance(df.schema[col].dataType, (T.LongType, T.IntegerType, T.ShortType))
-        frames.append(
+        (numbers if integral else texts).append(
             df.where(F.col(col).isNotNull()).select(
                 F.lit(i).alias("_tag"),
                 (F.col(col).cast("long") if integral else F.lit(None).cast("long")).alias("_num"),
                 (F.lit(None).cast("string") if integral else F.col(col).cast("string")).alias("_text"),
             )
         )
+    if numbers:
+        numbers = [_near_repeats(_union(numbers))]
     tag = F.col("_tag")
     return (
-        _union(frames)
+        _union(numbers + texts)
         .groupBy("_tag", "_num", "_text")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
@@ -80,6 +82,23 @@ def duplicate_values(tables: Mapping[str, DataFrame], columns: Sequence[tuple[st
     )
 
 
+# Stretches of values that hold a repeat are told apart by their remainder, so that the set of them stays small.
+_STRETCHES = 1024
+
+
+def _near_repeats(values: DataFrame) -> DataFrame:
+    """Rows of ``_tag`` and ``_num`` from stretches of numbers in which some value repeats."""
+    bucket = F.bitmap_bucket_number("_num")
+    stretch = F.struct("_tag", F.pmod(bucket, F.lit(_STRETCHES)).alias("stretch"))
+    repeating = (
+        values.groupBy("_tag", bucket.alias("_bucket"), stretch.alias("_stretch"))
+        .agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("_num"))).alias("_values"), F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_values") < F.col("_rows"))
+        .agg(F.collect_set("_stretch"))
+    )
+    return values.where(F.array_contains(repeating.scalar(), stretch))
+
+
 def multiple_current(tables: Mapping[str, DataFrame], dims: Sequence[Dimension]) -> DataFrame:
     """Natural keys with more than one open version: ``table_name, key_value, current_versions``.
 

@@ -12,16 +12,19 @@ counts, and a copy in it doesn't.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellate import model
+from stellate.operators.keyed_table import KeyedTable, read_or_empty
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
+from stellate.sources.progress import join_ranges, longest_ranges, outside, progress_folder
 from stellate.sources.tables import table_path
 
 FEED_SCHEMA = T.StructType(
@@ -42,6 +45,14 @@ COUNTS_SCHEMA = T.StructType(
     [T.StructField("enrollment_date", T.DateType()), T.StructField("records", T.LongType())]
 )
 
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("course_id", T.StringType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("last_received_at", T.TimestampType()),
+    ]
+)
+
 # Records more than this many days older than the newest valid date seen are late.
 LATENESS_DAYS = 7
 
@@ -54,15 +65,6 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source).dropDuplicates(["load_seq"])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def ingest_feed(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Append new feed records to the raw table ``table``, exactly once.
 
@@ -106,11 +108,7 @@ class DailyCounts:
         self.root = root.rstrip("/")
 
     def _state(self) -> tuple[int, dt.date | None, str | None]:
-        rows = []
-        try:
-            rows = self.spark.read.json(f"{self.root}/progress").collect()
-        except AnalysisException:
-            rows = []
+        rows = read_or_empty(self.spark, f"{self.root}/progress", "batch_id long, max_date string, counts string", "json").collect()
         if not rows:
             return -1, None, None
         last = max(rows, key=lambda r: r["batch_id"])
@@ -142,7 +140,7 @@ class DailyCounts:
         )
         fresh = kept.groupBy("enrollment_date").agg(F.count(F.lit(1)).alias("records"))
         old = (
-            _read_or_empty(self.spark, counts_path, COUNTS_SCHEMA)
+            read_or_empty(self.spark, counts_path, COUNTS_SCHEMA)
             if counts_path
             else self.spark.createDataFrame([], COUNTS_SCHEMA)
         )
@@ -180,27 +178,13 @@ def course_running_totals(spark: SparkSession, source: str, root: str) -> DataFr
     """Running record count and latest arrival per course, merged after each batch.
 
     The streaming aggregate keeps the totals in its state store; each batch
-    emits only the courses it changed (update mode), and those rows replace
-    their previous values in the stored table.
+    emits only the courses it changed (update mode), and their rows replace the
+    previous ones in the stored table. Counts only grow, so the larger one is newer.
     """
-    table_root = f"{root}/table"
-    commits = f"{root}/commits"
-    schema = T.StructType(
-        [
-            T.StructField("course_id", T.StringType()),
-            T.StructField("records", T.LongType()),
-            T.StructField("last_received_at", T.TimestampType()),
-        ]
-    )
+    totals = KeyedTable(spark, f"{root}/table", TOTALS_SCHEMA, "course_id", ("records",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
-        previous = _committed_folder(spark, commits, before=batch_id)
-        old = spark.read.schema(schema).parquet(previous) if previous else spark.createDataFrame([], schema)
-        kept = old.join(batch.select("course_id"), old["course_id"].eqNullSafe(batch["course_id"]), "left_anti")
-        kept.unionByName(batch.select(schema.fieldNames())).write.parquet(target)
-        # the table version becomes visible only once its folder is complete
-        spark.createDataFrame([(batch_id, target)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(commits)
+        totals.merge(batch)
 
     q = (
         feed_stream(spark, source)
@@ -213,21 +197,7 @@ def course_running_totals(spark: SparkSession, source: str, root: str) -> DataFr
         .start()
     )
     q.awaitTermination()
-    latest = _committed_folder(spark, commits)
-    return spark.read.schema(schema).parquet(latest) if latest else spark.createDataFrame([], schema)
-
-
-COMMIT_SCHEMA = "batch_id long, path string"
-
-
-def _committed_folder(spark: SparkSession, commits: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed batch (below ``before`` when given), from the commit log."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(commits).collect()
-    except AnalysisException:
-        return None
-    rows = [r for r in rows if before is None or r["batch_id"] < before]
-    return max(rows, key=lambda r: r["batch_id"])["path"] if rows else None
+    return totals.read()
 
 
 # incremental upsert by enrollment id --------------------------------------------------
@@ -236,16 +206,14 @@ def _committed_folder(spark: SparkSession, commits: str, before: int | None = No
 UPSERT_ORDER = ("received_at", "load_seq")
 
 
-def upsert(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into ``table`` by enrollment id: the latest (received_at, load_seq) wins.
+def enrollments_by_id(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored table of enrollments: one row per id, the latest (received_at, load_seq)."""
+    return KeyedTable(spark, f"{root.rstrip('/')}/table", FEED_SCHEMA, "enrollment_id", UPSERT_ORDER)
 
-    The winner of a set of records does not depend on how they are split into
-    batches, and applying a batch twice keeps the same winner.
-    """
-    cols = list(FEED_SCHEMA.fieldNames())
-    both = table.select(cols).unionByName(batch.where(F.col("enrollment_id").isNotNull()).select(cols))
-    best = F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in UPSERT_ORDER]))
-    return both.groupBy("enrollment_id").agg(best.alias("_r")).select("_r.*")
+
+def records_without_id(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored records whose enrollment id is NULL, set aside by ``incremental_upsert``."""
+    return KeyedTable(spark, f"{root.rstrip('/')}/set_aside", FEED_SCHEMA, "load_seq", UPSERT_ORDER)
 
 
 def incremental_upsert(
@@ -255,55 +223,36 @@ def incremental_upsert(
     through_day: dt.date | None = None,
     days_per_batch: int | None = None,
 ) -> DataFrame:
-    """Apply the feed to the keyed table in batches of UTC days of ``received_at``.
+    """Apply what is new in the feed to the keyed table, in batches of UTC days of ``received_at``.
 
-    Each applied batch writes a new table version and records its last day, so
-    a restart continues with the last recorded day. Records with a NULL
-    enrollment id are written aside by day, where a repeated day replaces itself. ``days_per_batch`` None applies every
-    pending day as one batch (the result does not depend on the cut).
+    A record is new while its ``load_seq`` is in none of the ranges applied so far, however old it is.
+    Each batch commits its rows, its last day and these ranges at once, so a restart goes on after the
+    last batch. Records with a NULL enrollment id are set aside; those without ``received_at`` belong to the
+    first batch and lose to any other record. ``days_per_batch`` None applies all pending days as one batch:
+    the result does not depend on the cut.
     """
-    root = root.rstrip("/")
-    day = F.to_date(F.col("received_at"))
-    progress = _progress(spark, f"{root}/progress")
-    last_day = progress[-1]["last_day"] if progress else None
-    table_path_now = progress[-1]["table"] if progress else None
-    # The last day may have gone on after its batch; applying its records again changes nothing.
-    pending = feed if last_day is None else feed.where(day >= F.lit(last_day))
+    table, aside = enrollments_by_id(spark, root), records_without_id(spark, root)
+    state = table.state()
+    applied = [tuple(r) for r in json.loads(state.note)["applied"]] if state.note else []
+    day = F.to_date("received_at")
+    pending = feed.where(outside(applied, "load_seq"))
     if through_day is not None:
-        pending = pending.where(day <= F.lit(through_day))
-    bounds = pending.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-    if bounds["lo"] is not None:
-        step = days_per_batch or ((bounds["hi"] - bounds["lo"]).days + 1)
-        start = bounds["lo"]
-        while start <= bounds["hi"]:
-            # a batch never records a day beyond the last pending one, so a resume misses nothing
-            end = min(start + dt.timedelta(days=step - 1), bounds["hi"])
-            batch = pending.where((day >= F.lit(start)) & (day <= F.lit(end)))
-            old = (
-                spark.read.schema(FEED_SCHEMA).parquet(table_path_now)
-                if table_path_now
-                else spark.createDataFrame([], FEED_SCHEMA)
-            )
-            new_path = f"{root}/table/{end.isoformat()}-{uuid.uuid4().hex[:8]}"
-            upsert(old, batch).write.parquet(new_path)
-            aside = batch.where(F.col("enrollment_id").isNull()).withColumn("day", day)
-            aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/set_aside")
-            spark.createDataFrame([(end.isoformat(), new_path)], "last_day string, table string").coalesce(
-                1
-            ).write.mode("append").json(f"{root}/progress")
-            table_path_now = new_path
-            start = end + dt.timedelta(days=1)
-    if table_path_now is None:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path_now)
-
-
-def _progress(spark: SparkSession, path: str) -> list:
-    try:
-        rows = spark.read.schema("last_day string, table string").json(path).collect()
-    except AnalysisException:
-        return []
-    return sorted(rows, key=lambda r: r["last_day"])
+        pending = pending.where(day.isNull() | (day <= F.lit(through_day)))
+    bounds = pending.agg(F.min(day).alias("low"), F.max(day).alias("high"), F.count(F.lit(1)).alias("records")).first()
+    if bounds["records"]:
+        aside.merge(pending.where(F.col("enrollment_id").isNull()))
+        start = bounds["low"] or dt.date.min
+        last = bounds["high"] or start
+        step = dt.timedelta(days=(days_per_batch or (last - start).days + 1) - 1)
+        in_batch = day.isNull()
+        while start <= last:
+            end = min(start + step, last)
+            batch = pending.where(in_batch | day.between(F.lit(start), F.lit(end)))
+            applied = join_ranges(applied + longest_ranges(batch, "load_seq"))
+            note = json.dumps({"last_day": end.isoformat(), "applied": applied})
+            state = table.merge(batch.where(F.col("enrollment_id").isNotNull()), note, state)
+            start, in_batch = end + dt.timedelta(days=1), F.lit(False)
+    return table.read(state)
 
 
 # jobs ---------------------------------------------------------------------------------
@@ -317,33 +266,35 @@ def _feed_glob(source_dir: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def _job_root(spark: SparkSession, name: str) -> str:
-    base = ensure_checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/stellate-streams/{name}/{uuid.uuid4().hex[:12]}"
+def _job_root(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Folder with the job's progress on this source, where the next call goes on."""
+    source = table_path(source_dir, model.FEED)
+    home = f"{ensure_checkpoint_dir(spark).rstrip('/')}/stellate-streams/{name}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+    return progress_folder(spark, home, source)
 
 
 def stream_enrollment_feed_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the whole feed into a stored raw table, one row per record."""
     tune_for_warehouse(spark)
-    root = _job_root(spark, "raw_feed")
+    root = _job_root(spark, "raw_feed", source_dir)
     return ingest_feed(spark, _feed_glob(source_dir), f"{root}/table", f"{root}/checkpoint")
 
 
 def streaming_daily_enrollments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tune_for_warehouse(spark)
-    return daily_enrollments(spark, _feed_glob(source_dir), _job_root(spark, "daily_enrollments"))
+    return daily_enrollments(spark, _feed_glob(source_dir), _job_root(spark, "daily_enrollments", source_dir))
 
 
 def streaming_course_running_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tune_for_warehouse(spark)
-    return course_running_totals(spark, _feed_glob(source_dir), _job_root(spark, "course_totals"))
+    return course_running_totals(spark, _feed_glob(source_dir), _job_root(spark, "course_totals", source_dir))
 
 
 def incremental_fact_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the whole feed into a table keyed by enrollment id."""
     tune_for_warehouse(spark)
     feed = spark.read.parquet(table_path(source_dir, model.FEED))
-    return incremental_upsert(spark, feed, _job_root(spark, "enrollment_upsert"))
+    return incremental_upsert(spark, feed, _job_root(spark, "enrollment_upsert", source_dir))
 
 
 # Reference SQL (DuckDB) for the final state of the stream jobs after the whole
