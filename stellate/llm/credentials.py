@@ -87,7 +87,8 @@ def scan_credentials(docs: DataFrame, owner: str = "source", repository: str | N
     names a column that says where a text is kept; without one, equal texts count
     as one repository, so mirrors don't make a secret look like an example.
 
-    Returns one row per input row: ``doc_id``, ``n_assign``, ``n_access``,
+    Returns one row per input row: ``doc_id``, ``repository`` (without a column for it, the
+    MD5 of the text, which tells rows with the same id apart), ``n_assign``, ``n_access``,
     ``n_hex``, ``base_spans`` and ``live_spans``: arrays of structs ``start``,
     ``kind`` (place in ``KINDS``) and ``end``, in code points. A live span is a
     random-looking string that fewer than ``example_owners`` owners have, or that
@@ -134,6 +135,7 @@ def scan_credentials(docs: DataFrame, owner: str = "source", repository: str | N
 
     return scanned.join(live, ["doc_id", "repository"], "left").select(
         "doc_id",
+        "repository",
         count(0).alias("n_assign"),
         count(1).alias("n_access"),
         count(2).alias("n_hex"),

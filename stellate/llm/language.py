@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellate.llm.caches import claim, keep
 
@@ -81,21 +82,15 @@ class LanguageProfiles:
     def __init__(self, samples: dict[str, list[tuple[str, int]]]):
         self.languages = sorted(samples)
         self._automata = [SuffixAutomaton("\n".join(f" {w} " for w, _ in samples[k])) for k in self.languages]
-        sizes = [sum(n for _, n in samples[k]) for k in self.languages]
         letters = [sum(len(w) + 2 for w, _ in samples[k]) for k in self.languages]
         self._pointer = np.array([math.log2(n + 2) for n in letters])
-        self._seen = [dict(samples[k]) for k in self.languages]
-        self._sizes = sizes
         self._known: dict[str, np.ndarray] = {}
 
     def _cost(self, word: str) -> np.ndarray:
-        """Bits for a word in each language; a whole word that is frequent there has a short code."""
+        """Bits for a word in each language: a pointer for each phrase."""
         found = self._known.get(word)
         if found is None:
             found = self._pointer * [a.phrases(f" {word} ") for a in self._automata]
-            for i, (seen, size) in enumerate(zip(self._seen, self._sizes, strict=True)):
-                if word in seen:
-                    found[i] = min(found[i], math.log2(size / seen[word]) + 1)
             if len(self._known) > CACHED_WORDS:
                 self._known.clear()
             self._known[word] = found
@@ -104,7 +99,8 @@ class LanguageProfiles:
     def predict(self, text: str) -> tuple[str, float, float]:
         """Language, its share of belief, and its bits for each letter."""
         words = WORDS.findall(text.lower())
-        if not words or not self.languages:
+        # signs such as "½" and "²" make up words, but are no letters
+        if not self.languages or not any(c.isalpha() for w in words for c in w):
             return UNKNOWN, 0.0, 0.0
         bits = np.zeros(len(self.languages))
         for word, n in Counter(words).items():
@@ -154,7 +150,7 @@ def _profiles_of(samples: dict[str, list[tuple[str, int]]], key: int) -> Languag
     return _profiles[key]
 
 
-def identify_languages(docs: DataFrame, samples: dict[str, list[tuple[str, int]]]) -> DataFrame:
+def identify_languages(docs: DataFrame, samples: dict[str, list[tuple[str, int]]], whole_rows: bool = False) -> DataFrame:
     """Language of every document from its whole text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -163,8 +159,13 @@ def identify_languages(docs: DataFrame, samples: dict[str, list[tuple[str, int]]
     there are no samples), ``score`` (0 to 1, the belief in it against the
     others; 0 for ``und``) and ``bits_per_letter``, the cost that is high for
     text in no known language. Equal costs go to the language first in order.
+    With ``whole_rows``, a struct ``document`` of all columns takes the place of ``doc_id``, so
+    the rows need no join to get their language, not even where ids repeat.
     """
-    key = hash(str(sorted((k, v[:50], len(v)) for k, v in samples.items())))
+    key = hash(str(sorted(samples.items())))
+    row = F.struct("*").alias("document") if whole_rows else F.col("doc_id").cast("long").alias("doc_id")
+    rows = docs.select(row, "text")
+    first = rows.columns[0]
     sent = docs.sparkSession.sparkContext.broadcast(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +175,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, list[tuple[str, int]]
             cols = list(zip(*found, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(cols[0], pa.string()), pa.array(cols[1], pa.float64()), pa.array(cols[2], pa.float64())],
-                names=["doc_id", "lang_pred", "score", "bits_per_letter"],
+                names=[first, "lang_pred", "score", "bits_per_letter"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, bits_per_letter double")
+    found = T.StructType([rows.schema[0]]).add("lang_pred", "string").add("score", "double").add("bits_per_letter", "double")
+    return rows.mapInArrow(run, found)
