@@ -1,11 +1,11 @@
 """Dense, stable surrogate keys without a single-partition window.
 
 A global ``row_number()`` would pull every row into one task. Instead rows are
-hash-partitioned on the ordering columns and sorted inside each partition,
-each row gets its position inside its partition, the partition sizes (one
-number per partition) give each partition its offset, and
-``key = start + offset + position + 1``. For the same input the layout, and
-so every key, is the same. The numbered rows are checkpointed once so that a
+split into ranges of the ordering columns, with bounds from a sample, and
+sorted inside each range. Each row gets its position inside its partition, the
+partition sizes (one number per partition) give each partition its offset, and
+``key = start + offset + position + 1``. So keys follow the order of the whole
+table, however it is split. The numbered rows are checkpointed once so that a
 recomputation after a lost executor cannot renumber them.
 """
 
@@ -30,9 +30,9 @@ def assign_keys(
 ) -> DataFrame:
     """Add ``key`` numbering the rows ``start + 1, start + 2, ...``.
 
-    Rows are numbered partition by partition, in ``order_by`` order inside each
-    partition. ``order_by`` should identify a row for keys to be the same on
-    every run; ties are numbered in an arbitrary but materialised order.
+    Rows are numbered in ``order_by`` order, NULLs first. ``order_by`` should
+    identify a row for keys to be the same on every run; ties are numbered in an
+    arbitrary but materialised order. ``df`` is read twice, once for the sample.
     """
     return assign_keys_counted(df, order_by, key, start, partitions)[0]
 
@@ -48,10 +48,7 @@ def assign_keys_counted(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c).asc_nulls_first() for c in order_by]
-    if partitions is None:
-        spread = df.repartition(*[F.col(c) for c in order_by])
-    else:
-        spread = df.repartition(partitions, *[F.col(c) for c in order_by])
+    spread = df.repartitionByRange(*([] if partitions is None else [partitions]), *cols)
     stable = spread.sortWithinPartitions(*cols).checkpoint(eager=True)
     return number_stable(stable, key, start)
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.measures import all_same_text
 from stellate.model import Dimension
-from stellate.operators.keys import assign_keys, number_stable
+from stellate.operators.keys import assign_keys, assign_keys_counted
 from stellate.session import ensure_checkpoint_dir
 
 AUDIT = ("is_active", "created_at", "updated_at")
@@ -155,7 +155,7 @@ def scd2_merge(
 
     Raises :class:`LoadConflict` on a NULL key or a key that would get two
     open versions. New surrogate keys continue from ``max_key``, in natural-key
-    order within each partition of the checkpointed opening rows.
+    order.
 
     The opening rows are computed once and checkpointed (they are usually a
     small share of the snapshot); the conflict check, the key numbering and
@@ -165,11 +165,7 @@ def scd2_merge(
     """
     k = dim.natural
     ensure_checkpoint_dir(open_versions.sparkSession)
-    opening = (
-        opening_rows(open_versions, snapshot_rows, dim)
-        .sortWithinPartitions(F.col(k).asc_nulls_first())
-        .checkpoint(eager=True)
-    )
+    opening = opening_rows(open_versions, snapshot_rows, dim).checkpoint(eager=True)
     problems = (
         opening.where((F.col("_change") == "null_key") | (F.col("_rows") > 1))
         .select(
@@ -186,7 +182,7 @@ def scd2_merge(
         raise LoadConflict(f"{dim.table} on {run_date}: {detail}")
 
     ts = F.lit(run_ts).cast("timestamp_ntz")
-    keyed, opened_count = number_stable(opening, dim.surrogate, start=max_key)
+    keyed, opened_count = assign_keys_counted(opening, [k], dim.surrogate, start=max_key)
     opened = keyed.select(
         F.col(dim.surrogate),
         *[F.col(c) for c in dim.attributes],

@@ -8,21 +8,18 @@ delivery with a merge that fails leaves the warehouse as it was.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate import model
-from stellate.plans.warehouse import CheckFailed, WarehouseStore, run_load
+from stellate.plans.warehouse import WarehouseStore, load_or_record
 from stellate.session import ensure_checkpoint_dir, tune_for_warehouse
 from stellate.sources.records import find_records, folder_lines
 from stellate.sources.staging import EXTRACTS, bad_lines, judged_lines, staged_rows
 from stellate.sources.tables import read_table, table_path
 
-log = logging.getLogger("stellate.load")
-
 
 def read_csv_folder(spark: SparkSession, folder: str, delivered_on: dt.date) -> DataFrame:
     """The records of a folder of CSV extracts (``students.csv`` or ``students_1.csv``) as one delivery.
@@ -54,16 +51,7 @@ def load_deliveries(lines: DataFrame, root: str) -> WarehouseStore:
     store = WarehouseStore(spark, root)
     for (day,) in sorted(judged.select("delivered_on").distinct().collect()):
         feed = read_table(spark, staged, model.FEED).where(F.col("snapshot_date") == F.lit(day))
-        try:
-            m = run_load(spark, staged, store, day, publish=False, feed=feed.withColumn("load_seq", F.lit(None).cast("long")))
-        except CheckFailed as exc:
-            store.record_failure(day, "checks", str(exc))
-            continue
-        if m.failures:
-            log.warning("delivery %s not loaded: %s", day, m.failures)
-            store.record_failure(day, m.attempt, "; ".join(m.failures.values()))
-        else:
-            store.publish(m)
+        load_or_record(spark, staged, store, day, feed=feed.withColumn("load_seq", F.lit(None).cast("long")))
     return store
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from stellate.plans.reports import Star
 from stellate.plans.warehouse import Manifest, WarehouseStore, full_load
+from stellate.sources.tables import run_dates
 
 
 def published_store(spark: SparkSession, source_dir: str, root: str | None = None) -> WarehouseStore:
@@ -17,6 +18,11 @@ def published_store(spark: SparkSession, source_dir: str, root: str | None = Non
     return full_load(spark, source_dir, root)
 
 
+def last_run(store: WarehouseStore, source_dir: str) -> Manifest:
+    """The last published run; where no run could be published, an empty state on the last snapshot date."""
+    return store.manifest() or Manifest(max(run_dates(store.spark, source_dir)), "", {}, {})
+
+
 def star_of(store: WarehouseStore, m: Manifest | None = None) -> Star:
     m = m if m is not None else store.manifest()
     return Star(tables=store.tables(m), counts=dict(m.counts) if m else {})

@@ -112,14 +112,12 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("closed_paths", T.MapType(T.StringType(), T.StringType())),
         T.StructField("max_keys", T.MapType(T.StringType(), T.LongType())),
         T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
-        T.StructField("failures", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
 FAILED_RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),
-        T.StructField("attempt", T.StringType()),
         T.StructField("failed_at", T.TimestampNTZType()),
         T.StructField("reason", T.StringType()),
     ]
@@ -156,7 +154,6 @@ class Manifest:
     max_keys: dict[str, int]
     counts: dict[str, int] = field(default_factory=dict)
     closed_paths: dict[str, str] = field(default_factory=dict)
-    failures: dict[str, str] = field(default_factory=dict)
 
 
 def _load_code_digest() -> str:
@@ -245,7 +242,6 @@ class WarehouseStore:
                     max_keys=dict(r["max_keys"] or {}),
                     counts=dict(r["counts"] or {}),
                     closed_paths=dict(r["closed_paths"] or {}),
-                    failures=dict(r["failures"] or {}),
                 )
             )
         return out
@@ -265,15 +261,14 @@ class WarehouseStore:
             m.closed_paths,
             m.max_keys,
             m.counts,
-            m.failures,
         )
         self.spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.gen_root}/manifests"
         )
 
-    def record_failure(self, run_date: dt.date, attempt: str, reason: str) -> None:
+    def record_failure(self, run_date: dt.date, reason: str) -> None:
         """Remember a run that failed on its data, so a resumed load moves past it."""
-        row = (run_date, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
+        row = (run_date, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), reason)
         self.spark.createDataFrame([row], FAILED_RUN_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.gen_root}/failed_runs"
         )
@@ -422,44 +417,18 @@ def run_load(
             },
         }
 
-    def keep_previous(dim: model.Dimension) -> dict:
-        """State of a dimension whose merge failed: the previous run's, unchanged."""
-        kept = {k: v for k, v in (prev.counts if prev else {}).items() if k.startswith(f"{dim.table}.")}
-        kept.setdefault(f"{dim.table}.rows", 0)
-        kept.setdefault(f"{dim.table}.current_rows", 0)
-        kept[f"{dim.table}.opened"] = 0
-        kept[f"{dim.table}.closed"] = 0
-        old = list(prev.paths.get(dim.table, [])) if prev else []
-        if dim.kind == 1:
-            return {"table": dim.table, "paths": old, "max_key": max_keys.get(dim.table, 0), "counts": kept}
-        return {
-            "table": dim.table,
-            "open_path": old[0] if old else None,
-            "closed_path": None,
-            "max_key": max_keys.get(dim.table, 0),
-            "counts": kept,
-        }
-
-    def guarded(dim: model.Dimension, merge) -> dict:
-        try:
-            return merge()
-        except LoadConflict as exc:
-            log.warning("run %s: %s keeps its previous state: %s", run_date, dim.table, exc)
-            failures[dim.table] = str(exc)
-            return keep_previous(dim)
-
     def build_calendar() -> int:
         return _write_counted(calendar(spark, calendar_start, calendar_end).coalesce(1), cal_path)
 
     # The four dimension merges and the calendar are independent: submit their
     # Spark jobs from parallel threads so small jobs overlap instead of queueing.
-    failures: dict[str, str] = {}
     cal_path = f"{folder}/{model.CALENDAR_TABLE}"
     with ThreadPoolExecutor(max_workers=len(model.DIMENSIONS) + 1) as pool:
         cal_future = pool.submit(build_calendar)
-        futures = [pool.submit(guarded, model.DEPARTMENTS, merge_departments)] + [
-            pool.submit(guarded, d, lambda d=d: merge_type2(d)) for d in model.TYPE2
-        ]
+        futures = [pool.submit(merge_departments), *(pool.submit(merge_type2, d) for d in model.TYPE2)]
+        conflicts = [str(f.exception()) for f in futures if isinstance(f.exception(), LoadConflict)]
+        if conflicts:
+            raise LoadConflict("; ".join(conflicts))
         results = [f.result() for f in futures]
         cal_n = cal_future.result()
     for r in results:
@@ -479,7 +448,7 @@ def run_load(
 
     # fact: staged enrollments bound to the open versions just written; the
     # checks of the dimensions and the calendar run meanwhile
-    m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths, failures)
+    m = Manifest(run_date, attempt, paths, max_keys, counts, closed_paths)
     settled = [t for t in model.WAREHOUSE_TABLES if t != model.FACT_TABLE]
     check_pool = ThreadPoolExecutor(max_workers=3)
     dims_checked = check_pool.submit(verify, store, m, settled)
@@ -581,6 +550,15 @@ def verify(
         raise CheckFailed(f"run {m.run_date} not published: {', '.join(bad)}")
 
 
+def load_or_record(spark: SparkSession, source_dir: str, store: WarehouseStore, run_date: dt.date, **options) -> None:
+    """:func:`run_load`; a run that its data fails leaves the published state as it is, and its reason is kept."""
+    try:
+        run_load(spark, source_dir, store, run_date, **options)
+    except (CheckFailed, LoadConflict) as exc:
+        log.warning("run %s not published: %s", run_date, exc)
+        store.record_failure(run_date, str(exc))
+
+
 def full_load(
     spark: SparkSession,
     source_dir: str,
@@ -598,11 +576,7 @@ def full_load(
             break
         if last is not None and d <= last:
             continue
-        try:
-            run_load(spark, source_dir, store, d, run_ts)
-        except CheckFailed as exc:
-            log.warning("run %s not published: %s", d, exc)
-            store.record_failure(d, "checks", str(exc))
+        load_or_record(spark, source_dir, store, d, run_ts=run_ts)
     return store
 
 
@@ -626,6 +600,7 @@ __all__ = [
     "default_root",
     "full_load",
     "load_counts",
+    "load_or_record",
     "run_load",
     "type2_columns",
     "verify",
