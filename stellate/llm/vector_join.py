@@ -29,7 +29,7 @@ TABLES = 10
 PROBES = 3
 BLOCK = 1000
 #: Vectors a bucket should hold; with more, the axes of several rotations together name a bucket.
-BUCKET = 2000
+BUCKET = 200
 
 
 def rotate(x: np.ndarray, seed: int) -> np.ndarray:
@@ -99,8 +99,9 @@ def join_vectors(vectors: DataFrame, tables: int = TABLES, probes: int = PROBES)
     nodes = rows.where("v is not null").groupBy("hash", "v").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint()
     total = nodes.count()
     sizes = [r[0] for r in nodes.select(F.size("v")).distinct().limit(2).collect()]
-    joined = max(1, math.ceil(math.log(max(total / BUCKET, 2)) / math.log(4 * max([*sizes, 2]))))
-    tables = tables * (1 + 2 * (joined - 1))
+    axes = 2 << max(1, math.ceil(math.log2(max([*sizes, 2]))))
+    joined = max(1, math.ceil(math.log(max(total * probes / BUCKET, 2)) / math.log(axes)))
+    tables = tables * max(1, joined - 1)  # a third rotation parts more similar vectors
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
