@@ -4,7 +4,7 @@ Shuffling a corpus for training by sorting on random numbers has to be repeated
 to be checked or resumed. Here a keyed permutation gives every sequence its slot:
 a Feistel network shuffles the numbers below a power of four, and a number that
 lands beyond the last sequence is shuffled again until it falls inside. Any slot
-can be worked out, forwards or back, from the key alone.
+can be worked out, forwards or back, from the key alone (``slots``).
 
 A shard holds a fixed number of sequences, each with a fixed number of bytes, so
 slot ``s`` starts at byte ``(s % per_shard) * stride`` of shard ``s // per_shard``.
@@ -35,8 +35,8 @@ def _mix(x: np.ndarray, key: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
-    """A permutation of the numbers below ``total``, at each of ``index``."""
+def slots(index: np.ndarray, total: int, key: int, back: bool = False) -> np.ndarray:
+    """A permutation of the numbers below ``total``, at each of ``index``; with ``back``, the index of each slot."""
     half = np.uint64(max(1, (max(total - 1, 1).bit_length() + 1) // 2))
     mask = (np.uint64(1) << half) - np.uint64(1)
     keys = [int(k) for k in np.random.default_rng(key).integers(1, 1 << 62, ROUNDS)]
@@ -45,8 +45,11 @@ def slots(index: np.ndarray, total: int, key: int) -> np.ndarray:
     while len(walking):
         x = out[walking]
         left, right = x >> half, x & mask
-        for k in keys:
-            left, right = right, left ^ (_mix(right, k) & mask)
+        for k in reversed(keys) if back else keys:
+            if back:
+                left, right = right ^ (_mix(left, k) & mask), left
+            else:
+                left, right = right, left ^ (_mix(right, k) & mask)
         out[walking] = (left << half) | right
         walking = walking[out[walking] >= total]
     return out.astype(np.int64)
@@ -83,11 +86,13 @@ def write_training_order(docs: DataFrame, tokenizer_json: str, folder: str, key:
 
     ``folder`` is a URI or an absolute path that executors share. A new folder is
     made in it for each call. A shard is written under a name of its own and
-    renamed when it is whole, so a task that runs again does no harm.
+    renamed when it is whole, so a task that runs again does no harm. All shards
+    are written when this returns.
 
-    Returns one row per sequence: ``slot``, ``shard`` (the file's path),
-    ``byte_offset``, ``n_tokens``, ``ids_crc32`` (of the stored bytes) and
-    ``doc_ids``, in order.
+    Returns the index, which is stored beside the shards, with one row per
+    sequence: ``slot``, ``shard`` (the file's path), ``byte_offset``, ``n_tokens``,
+    ``id_bytes`` (2 or 4), ``ids_crc32`` (of the stored bytes) and ``doc_ids``, in
+    order. ``read_sequences`` reads any range of slots by it.
     """
     spark = docs.sparkSession
     spec = spark.sparkContext.broadcast(tokenizer_json)
@@ -163,12 +168,48 @@ def write_training_order(docs: DataFrame, tokenizer_json: str, folder: str, key:
 
     shards = max(1, -(-total // per_shard))
     placed = rows.mapInArrow(place, "slot long, shard_no long, n_tokens long, ids binary, doc_ids array<long>")
-    stored = placed.repartition(shards, "shard_no").sortWithinPartitions("slot").mapInArrow(write, placed.schema)
-    return stored.select(
+    stored = placed.repartitionById(shards, F.col("shard_no").cast("int")).sortWithinPartitions("slot").mapInArrow(write, placed.schema)
+    index = stored.select(
         "slot",
         F.format_string(f"{target.replace('%', '%%')}/%08d.bin", "shard_no").alias("shard"),
         (F.col("slot") % per_shard * stride).alias("byte_offset"),
         "n_tokens",
+        F.lit(int(kind[-1])).alias("id_bytes"),
         F.crc32("ids").alias("ids_crc32"),
         "doc_ids",
     )
+    index.write.parquet(f"{target}/index")
+    return spark.read.schema(index.schema).parquet(f"{target}/index")
+
+
+def read_sequences(index: DataFrame, start: int = 0, stop: int | None = None) -> DataFrame:
+    """The stored ``ids`` of the slots from ``start`` up to before ``stop``, without the filling at the end.
+
+    ``index`` is what ``write_training_order`` returned. A training run that stopped
+    goes on from its next slot. Each shard is read front to back by one task, from
+    the first slot asked for.
+    """
+    wanted = index.where(F.col("slot") >= start)
+    if stop is not None:
+        wanted = wanted.where(F.col("slot") < stop)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        shard, file = None, None
+        for b in batches:
+            found = []
+            for path, offset, n, width in zip(*(b.column(i).to_pylist() for i in range(1, 5)), strict=True):
+                if path != shard:
+                    if file is not None:
+                        file.close()
+                    store, inside = fs.FileSystem.from_uri(path)
+                    shard, file = path, store.open_input_file(inside)
+                file.seek(offset)
+                found.append(np.frombuffer(file.read(n * width), f"<u{width}").astype(np.int64))
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.list_(pa.int64()))], names=["slot", "ids"])
+        if file is not None:
+            file.close()
+
+    places = wanted.select("slot", "shard", "byte_offset", "n_tokens", "id_bytes")
+    return places.repartition("shard").sortWithinPartitions("slot").mapInArrow(read, "slot long, ids array<long>")
