@@ -42,11 +42,9 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Token count of every document, and where it would be cut to fit 1024 tokens."""
-    counts = prefix_counts.count_tokens(
-        read_table(spark, source_dir, "documents"), read_tokenizer(tokenizer_path(TOKENIZER)), budget=1024, keep_changes=False
-    )
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "budget_chars")
+    """Token count of every document and of each of its prefixes, and where it would be cut to fit 1024 tokens."""
+    counts = prefix_counts.count_tokens(read_table(spark, source_dir, "documents"), read_tokenizer(tokenizer_path(TOKENIZER)), budget=1024)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"), "budget_chars", "count_changes")
 
 
 def identify_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
