@@ -1,18 +1,12 @@
 """Exact Jaccard self-join of documents on five-word shingles.
 
-All documents put their shingles in one order: rare ones first, frequent ones
-last, by hash within each. Two documents that are similar enough then share a
-shingle near the start of both lists, so only these prefixes are indexed. Most texts
-drop out before that: where more than a fifth of a text's shingles occur in no other
-text, nothing can be similar enough. A third of all shingles, chosen by hash, is counted
-for this. The prefixes of the others hold two kinds of keys:
-
-* Rare shingles are indexed one by one.
-* A document with frequent shingles in its prefix consists mostly of them. Single
-  ones would join it to everything that quotes the same passage. So its list of
-  frequent shingles is extended beyond the prefix, and neighbours in it are indexed
-  as two-shingle combinations. Each difference between two lists parts at most one
-  pair of shared neighbours, which tells how many combinations are enough.
+A text's shingles are put in order by hash, and neighbours in that order make the keys it
+is found by. One common phrase gives two texts no common key: they need two shingles with no
+other between them in either text. Each difference between two sets parts at most one
+pair of shared neighbours, so similar texts have a third of their keys in common, and
+two of them share a key near the start of both lists. Only these starts are indexed. Keys
+with a frequent shingle come last, so that passages quoted by many texts are
+indexed only for texts that consist mostly of them.
 
 The texts under a key form a chain by size, broken where neighbours differ too much, and
 never pairs: a chain holds together whatever may be similar in it. Chains that share
@@ -40,15 +34,12 @@ PERCENT = 80
 #: A shingle is frequent from this many documents on, or from a two-millionth of all shingles, which bounds the table of them.
 FREQUENT = 24
 FREQUENT_SHARE = 2_000_000
-#: Shingles with a hash below this are counted to find texts that stand alone.
-SAMPLED = np.uint64((1 << 64) // 3)
 CHUNK_SHINGLES = 3_000_000
 BLOCK = 1000
 CACHED_WORDS = 500_000
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, WORDS + 2)]
 
 
-
 class WordHashes(dict):
     """The 64-bit hash of each word met so far."""
 
@@ -125,21 +116,18 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(often.column(0).to_numpy().view(np.uint64))
 
 
-def prefix(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What is indexed of a set: single rare shingles, and combinations of frequent ones."""
+def prefix(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The keys that are indexed of a set: neighbours by hash, those with a frequent shingle last."""
     n = len(shingles)
+    if n < 2:  # only equal sets are similar to a single shingle
+        return shingles[:0]
     at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
     often = frequent[at] == shingles if len(frequent) else np.zeros(n, bool)
-    rare, common = shingles[~often], shingles[often]
-    length = n - (-(-PERCENT * n // 100)) + 1
-    singles = rare[:length]
-    if len(singles) == length:
-        return singles, common[:0]
     # Shared neighbours among n + m shingles: at least (n + m) / 3 - 1 at 80 per cent, from overlap less differences.
     both = n + -(-PERCENT * n // 100)
     shared = -(-both * (3 * PERCENT - 100 - PERCENT) // (100 + PERCENT)) - 1
-    pairs = _mix(common[:-1] * _FACTORS[0] + common[1:] * _FACTORS[1])
-    return singles, np.sort(pairs)[: max(0, len(pairs) - shared + 1)] if shared > 0 else pairs[:0]
+    keys = _mix(shingles[:-1] * _FACTORS[0] + shingles[1:] * _FACTORS[1])
+    return keys[np.lexsort((keys, often[:-1] | often[1:]))][: n - shared]
 
 
 def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -153,23 +141,19 @@ def _index(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             rows = []
             for t in b.column(1):
                 s = shingle_set(t.as_py())
-                sampled = s[: np.searchsorted(s, SAMPLED)]
                 node, new = set_key(s), False
                 if len(s) and node not in seen:
                     seen.add(node)
                     new = True
-                singles, pairs = prefix(s, sent.value) if new else (s[:0], s[:0])
-                rows.append((node, len(s), *(k.tobytes() if new else None for k in (sampled, singles, pairs))))
-            cols = list(zip(*rows, strict=True)) or [()] * 5
-            kinds = [pa.int64()] * 2 + [pa.binary()] * 3
-            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "sampled", "singles", "pairs"])
+                rows.append((node, len(s), prefix(s, sent.value).tobytes() if new else None))
+            cols = list(zip(*rows, strict=True)) or [()] * 3
+            kinds = [pa.int64()] * 2 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([b.column(0), *map(pa.array, cols, kinds)], names=["doc_id", "node", "n", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, node long, n long, sampled binary, singles binary, pairs binary"
-    )
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, node long, n long, keys binary")
 
 
-def _entries(index: DataFrame, column: str) -> DataFrame:
+def _entries(index: DataFrame) -> DataFrame:
     """The index turned round: a row for each key and node, sorted by key and size within partitions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,36 +162,10 @@ def _entries(index: DataFrame, column: str) -> DataFrame:
             nodes, sizes = (np.repeat(b.column(i).to_numpy(), [len(k) for k in keys]) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([*map(pa.array, (np.concatenate([*keys, np.zeros(0, np.int64)]), nodes, sizes))], names=["key", "node", "n"])
 
-    rows = index.where(F.octet_length(column) > 0).select("node", "n", column).mapInArrow(run, "key long, node long, n long")
+    rows = index.where(F.octet_length("keys") > 0).select("node", "n", "keys").mapInArrow(run, "key long, node long, n long")
     return rows.repartition("key").sortWithinPartitions("key", "n", "node")
 
 
-def _alone(entries: DataFrame) -> DataFrame:
-    """``node`` and ``own``, how many of its keys no other node has."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-        def own(keys: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-            last = np.append(first[1:], len(keys)) - 1
-            node, n = np.unique(nodes[first[nodes[first] == nodes[last]]], return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(node), pa.array(n)], names=["node", "own"])
-
-        for b in batches:
-            keys, nodes = np.concatenate([keys, b.column(0).to_numpy()]), np.concatenate([nodes, b.column(1).to_numpy()])
-            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            if whole:
-                yield own(keys[:whole], nodes[:whole])
-            keys, nodes = keys[whole:], nodes[whole:]
-            if len(keys) > 2:  # of a long run, its first and last node say enough
-                keys, nodes = keys[[0, -1]], nodes[[0, -1]]
-        if len(keys):
-            yield own(keys, nodes)
-
-    return entries.mapInArrow(run, "node long, own long").groupBy("node").agg(F.sum("own").alias("own"))
-
-
 def _chains(entries: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between neighbours under a key whose sizes allow them to be similar."""
 
@@ -278,15 +236,7 @@ def join_documents(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     index = _index(docs, frequent_shingles(docs)).checkpoint()
-    nodes = index.where("singles is not null").groupBy("node").agg(F.first("n").alias("n"), F.min("doc_id").alias("doc_id"))
-
-    # A partner must have PERCENT of a text's shingles, so few of them can be the text's own.
-    alone = _alone(_entries(index, "sampled")).join(nodes, "node").where(100 * F.col("own") > (100 - PERCENT) * F.col("n")).select("node")
-    index = index.drop("sampled")
-    shared = index.join(alone, "node", "left_anti").checkpoint()
-
-    candidates = _chains(_entries(shared, "singles")).union(_chains(_entries(shared, "pairs")))
-    groups = connected_components(candidates).checkpoint()
+    groups = connected_components(_chains(_entries(index))).checkpoint()
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -294,7 +244,7 @@ def join_documents(docs: DataFrame) -> DataFrame:
     units = units.where("blocks <= 2 or block != other").where("blocks != 2 or other = 0")
     units = units.select("node", F.xxhash64("component", F.when(F.col("blocks") > 2, F.least("block", "other")), F.when(F.col("blocks") > 2, F.greatest("block", "other"))).alias("unit"))
 
-    members = groups.select("node").join(nodes.select("node", "doc_id"), "node")
+    members = index.where("keys is not null").join(groups.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
     linked = connected_components(_verify(texts.select("node", "text").join(units, "node").select("unit", "node", "text")))
 
