@@ -34,6 +34,8 @@ PERCENT = 80
 #: A shingle is frequent from this many documents on, or from a two-millionth of all shingles, which bounds the table of them.
 FREQUENT = 24
 FREQUENT_SHARE = 2_000_000
+#: Bits that tell which texts may be in a group; the others stay where they are.
+MARKS = 1 << 25
 CHUNK_SHINGLES = 3_000_000
 BLOCK = 1000
 CACHED_WORDS = 500_000
@@ -224,6 +226,26 @@ def _verify(units: DataFrame) -> DataFrame:
     return units.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(run, "a long, b long")
 
 
+def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the ``members`` (``node``, ``doc_id``); most other texts are left out before the join, by bits of bounded size."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    marks = members.select(mark.alias("m")).groupBy(F.bitmap_bucket_number("m").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits"))
+    bits = np.zeros((MARKS // 32768 + 2, 4096), np.uint8)
+    for at, part in marks.collect():
+        bits[at] = np.frombuffer(part, np.uint8)
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            at, bit = b.column(2).to_numpy(), b.column(3).to_numpy()
+            marked = sent.value[at, bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+            yield b.select([0, 1]).filter(pa.array(marked.astype(bool)))
+
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    ids = ids.select("doc_id", "text", F.bitmap_bucket_number(mark).alias("at"), F.bitmap_bit_position(mark).alias("bit"))
+    return ids.mapInArrow(run, "doc_id long, text string").join(members, "doc_id").select("node", "text")
+
+
 def join_documents(docs: DataFrame) -> DataFrame:
     """Groups of documents that links of similarity 0.8 or more hold together.
 
@@ -245,8 +267,7 @@ def join_documents(docs: DataFrame) -> DataFrame:
     units = units.select("node", F.xxhash64("component", F.when(F.col("blocks") > 2, F.least("block", "other")), F.when(F.col("blocks") > 2, F.greatest("block", "other"))).alias("unit"))
 
     members = index.where("keys is not null").join(groups.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
-    linked = connected_components(_verify(texts.select("node", "text").join(units, "node").select("unit", "node", "text")))
+    linked = connected_components(_verify(_texts_of(docs, members).join(units, "node").select("unit", "node", "text")))
 
     placed = index.select("doc_id", F.col("n").alias("n_shingles"), "node").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("first"))
