@@ -33,7 +33,7 @@ def test_a_day_delivered_in_two_halves_gives_the_whole_table(spark, tmp_path):
     feed_stream.incremental_upsert(spark, records(spark, first), root, days_per_batch=1)
     table = feed_stream.incremental_upsert(spark, records(spark, first + second), root, days_per_batch=1)
     assert {(r.enrollment_id, r.grade) for r in table.collect()} == {("E1", "B"), ("E2", "C")}
-    assert spark.read.parquet(f"{root}/set_aside").count() == 1
+    assert feed_stream.records_without_id(spark, root).read().count() == 1
 
 
 def test_grade_corrections(spark):
