@@ -71,21 +71,36 @@ def common_subsequence(item: list[str], words: list[str]) -> int:
     return len(item) - row.bit_count()
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each column, over all documents."""
+def word_columns(texts: DataFrame) -> DataFrame:
+    """The TF-IDF column of each word of ``text``, two bytes a word; stored, so that texts are split into words only once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         claim(_ids)
+        for b in batches:
+            found = [columns_of(word_ids(t.as_py())).astype(np.uint16).tobytes() for t in b.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["columns"])
+
+    return texts.select("text").mapInArrow(run, "columns binary").checkpoint()
+
+
+def _stored(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(c.as_buffer(), np.uint16) for c in batch.column(0)]
+
+
+def inverse_frequencies(words: DataFrame) -> np.ndarray:
+    """Inverse document frequency of each column, over all documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, rows = np.zeros(COLUMNS, np.int64), 0
         for b in batches:
-            for t in b.column(0):
+            for columns in _stored(b):
                 has = np.zeros(COLUMNS, bool)
-                has[columns_of(word_ids(t.as_py()))] = True
+                has[columns] = True
                 counts += has
             rows += len(b)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(COLUMNS + 1)), pa.array(np.append(counts, rows))], names=["at", "n"])
 
-    found = docs.select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    found = words.mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(COLUMNS + 1)
     counts[found["at"]] = found["n"]
     idf = np.log((1 + counts[-1]) / (1 + counts[:-1]))
@@ -93,38 +108,64 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return idf
 
 
-def latent_space(docs: DataFrame, benchmark: DataFrame, idf: np.ndarray, sample: int = 1000, turns: int = 3) -> np.ndarray:
+def passages(texts: list[np.ndarray]) -> np.ndarray:
+    """Passages of the texts, one a row; a text's last one is filled up with mere signs."""
+    parts = [p for t in texts for p in (t, np.full(-len(t) % PASSAGE, COLUMNS - 1, np.uint16))]
+    return np.concatenate([np.zeros(0, np.uint16), *parts]).reshape(-1, PASSAGE)
+
+
+def squared_lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Squared length of each passage's TF-IDF vector; 1 for passages of mere signs."""
+    keys = (np.sort(rows, axis=1) + np.arange(len(rows))[:, None] * COLUMNS).ravel()
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    n = np.diff(first, append=len(keys))
+    found = np.bincount(first // PASSAGE, (n * idf[keys[first] % COLUMNS]) ** 2, len(rows))
+    return np.where(found > 0, found, 1)
+
+
+def _multiply(words: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The TF-IDF passages' matrix, transposed, times itself and ``basis``.
+
+    Each task sends a matrix of ``COLUMNS`` by ``DIMENSIONS``, whatever the corpus, and
+    the executors add them up.
+    """
+    spark = words.sparkSession
+    sent = spark.sparkContext.broadcast((idf, (idf[:, None] * basis).astype(np.float32)))
+    names = [f"d{k}" for k in range(DIMENSIONS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        idf, weighted = sent.value
+        total = np.zeros((DIMENSIONS, COLUMNS))
+        for b in batches:
+            rows = passages(_stored(b))
+            for i in range(0, len(rows), 2000):
+                at = rows[i : i + 2000].astype(np.intp)
+                points = weighted[at].sum(1) / squared_lengths(at, idf)[:, None]
+                for k, along in enumerate(points.T):
+                    total[k] += np.bincount(at.ravel(), np.repeat(along, PASSAGE), COLUMNS)
+        total *= idf
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(COLUMNS)), *(pa.array(t.astype(np.float32)) for t in total)], names=["at", *names])
+
+    tasks = max(32, 2 * spark.sparkContext.defaultParallelism)
+    parts = words.coalesce(tasks).mapInArrow(run, ", ".join(["at long", *(f"{n} float" for n in names)]))
+    found = parts.groupBy("at").agg(*(F.sum(n).alias(n) for n in names)).orderBy("at").toArrow()
+    return np.column_stack([found[n].to_numpy() for n in names])
+
+
+def latent_space(words: DataFrame, benchmark: DataFrame, idf: np.ndarray, turns: int = 3) -> np.ndarray:
     """Coordinates of each column: the leading right singular vectors of TF-IDF passages.
 
-    The passages are the benchmark's and those of about ``sample`` documents, picked
-    by a hash of their id. In each turn, tasks multiply their passages with the
-    current vectors and back, and only the products' sum reaches the driver: a
-    matrix of ``COLUMNS`` by ``DIMENSIONS``, whatever the corpus.
+    ``words`` and ``benchmark`` hold the word columns of all documents and of the
+    benchmark. The vectors start from those of the benchmark's passages, found in
+    ``turns`` turns, with some noise to reach words that it lacks. The last turn
+    fits them to every passage of every document and of the benchmark.
     """
-    share = min(1.0, sample / max(docs.count(), 1))
-    picked = docs.where(F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("space")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = picked.select("text").union(benchmark.select("text")).coalesce(8).checkpoint()
-    basis = np.linalg.qr(np.random.default_rng(3).standard_normal((COLUMNS, DIMENSIONS)))[0]
+    noise = np.linalg.qr(np.random.default_rng(3).standard_normal((COLUMNS, DIMENSIONS)))[0]
+    basis = noise
     for _ in range(turns):
-        sent = docs.sparkSession.sparkContext.broadcast((idf, basis))
-
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            idf, basis = sent.value
-            total = np.zeros((COLUMNS, DIMENSIONS))
-            for b in batches:
-                for t in b.column(0):
-                    cols = columns_of(word_ids(t.as_py()))
-                    for i in range(0, len(cols), PASSAGE):
-                        at, n = np.unique(cols[i : i + PASSAGE], return_counts=True)
-                        row = n * idf[at]
-                        row /= np.linalg.norm(row) or 1
-                        total[at] += row[:, None] * (row @ basis[at])
-            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["product"])
-
-        parts = texts.mapInArrow(run, "product binary").toLocalIterator()
-        total = sum((np.frombuffer(r[0], np.float32).reshape(COLUMNS, DIMENSIONS).astype(float) for r in parts), np.zeros((COLUMNS, DIMENSIONS)))
-        basis, spread = np.linalg.qr(total)
-        weight = np.sqrt(np.abs(np.diag(spread)))
+        basis = np.linalg.qr(_multiply(benchmark, idf, basis))[0]
+    basis, spread = np.linalg.qr(_multiply(words.union(benchmark), idf, np.linalg.qr(basis + noise)[0]))
+    weight = np.sqrt(np.abs(np.diag(spread)))
     # Equal weight for all directions: else the few that tell languages apart would outweigh the rest.
     # Directions in which a small corpus does not spread are noise and get none.
     scale = np.where(weight > 0.01 * weight.max(), 1 / np.maximum(weight, 1e-12), 0)
@@ -150,8 +191,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, closeness: fl
     repeated results.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    idf = inverse_frequencies(docs)
-    space = latent_space(docs, benchmark, idf)
+    words = word_columns(docs)
+    idf = inverse_frequencies(words)
+    space = latent_space(words, word_columns(benchmark), idf)
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("trim(text) != ''").checkpoint()
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
