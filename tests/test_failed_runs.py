@@ -73,6 +73,18 @@ def test_jobs_run_when_nothing_could_be_published(spark, source, tmp_path):
     assert jobs.unmatched_enrollments(spark, str(tmp_path)).count() == 1
 
 
+def test_changes_of_students_need_no_enrollments(spark, tmp_path):
+    days = [dt.date(2025, 11, 1), jobs.CHANGE_RUN_DATE]
+    students = [("S1", "D1", days[0]), ("S2", "D1", days[0]), ("S1", "D2", days[1]), ("S2", "D1", days[1]), ("S3", "D1", days[1])]
+    rows = spark.createDataFrame(students, "student_id string, department_id string, snapshot_date date")
+    names = [f"string(null) as {c}" for c in ("first_name", "last_name", "gender", "email")]
+    rows.selectExpr("*", *names, "date(null) as dob").write.parquet(f"{tmp_path}/students.parquet")
+    for name in ("departments", "courses", "instructors"):
+        rows.select("snapshot_date").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r.student_id: r.change_type for r in jobs.change_detection(spark, str(tmp_path)).collect()}
+    assert found == {"S1": "changed", "S2": "unchanged", "S3": "new"}
+
+
 def test_keys_follow_the_order_of_the_whole_table(spark):
     rows = spark.range(3000).selectExpr("concat('K', lpad(pmod(id * 7919, 3000), 5, '0')) as name").repartition(7)
     keyed = assign_keys(rows, ["name"], "key", start=10, partitions=6)
