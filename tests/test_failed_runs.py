@@ -9,6 +9,7 @@ import pytest
 from stellate import jobs, model
 from stellate.operators.keys import assign_keys
 from stellate.plans.dimension_loads import replay_dimension
+from stellate.plans.published import latest_store
 from stellate.plans.warehouse import full_load, load_counts
 
 DAYS = [dt.date(2025, 3, 1), dt.date(2025, 7, 1), dt.date(2025, 11, 1)]
@@ -73,6 +74,21 @@ def test_jobs_run_when_nothing_could_be_published(spark, source, tmp_path):
     assert jobs.unmatched_enrollments(spark, str(tmp_path)).count() == 1
 
 
+def test_readers_of_the_last_state_bind_the_feed_once(spark, source, tmp_path):
+    def state(store):
+        names = ("enrollment_id", "student_sk", "course_sk", "instructor_sk", "date_sk", "semester", "grade", "credits")
+        return store.manifest().run_date, store.tables()[model.FACT_TABLE].select(*names).collect(), store.tables()[model.STUDENTS.table].drop("created_at", "updated_at").collect()
+
+    for name in ("departments", "students", "instructors", "enrollments", "courses"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        # here the last run fails
+        (rows if name == "enrollments" else rows.where(f"snapshot_date <= date'{DAYS[1]}'")).write.parquet(f"{tmp_path}/{name}.parquet")
+    for folder, last in ((source, DAYS[2]), (str(tmp_path), DAYS[0])):
+        latest = latest_store(spark, folder)
+        assert [model.FACT_TABLE in m.paths for m in latest.manifests()] == [m.run_date == last for m in latest.manifests()]
+        assert state(latest) == state(full_load(spark, folder, str(tmp_path / f"whole-{last}")))
+
+
 def test_changes_of_students_need_no_enrollments(spark, tmp_path):
     days = [dt.date(2025, 11, 1), jobs.CHANGE_RUN_DATE]
     students = [("S1", "D1", days[0]), ("S2", "D1", days[0]), ("S1", "D2", days[1]), ("S2", "D1", days[1]), ("S3", "D1", days[1])]
