@@ -16,45 +16,28 @@ from stellate.functions.measures import text_or_empty
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, NULLs, distinct non-NULL values and empty strings.
 
-    One aggregation pass per table computes every column's counts.
+    Each column is grouped by its values on its own, so a task holds the values of one
+    column and their counts, never those of all columns at once.
     """
-    frames = []
+    out = None
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for c, t in ((f.name, f.dataType) for f in df.schema.fields):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-            aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-            if isinstance(t, T.StringType):
-                aggs.append(F.count_if(F.col(c) == F.lit("")).alias(f"e_{c}"))
-            else:
-                aggs.append(F.lit(0).alias(f"e_{c}"))
-        row = df.agg(*aggs)
-        per_col = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"n_{f.name}").cast("long").alias("null_count"),
-                        F.col(f"d_{f.name}").cast("long").alias("distinct_count"),
-                        F.col(f"e_{f.name}").cast("long").alias("empty_count"),
-                    )
-                    for f in df.schema.fields
-                ]
-            )
-        ).alias("_c")
-        frames.append(
-            row.select(F.col("_rows").cast("long").alias("row_count"), per_col).select(
+        for field in df.schema.fields:
+            value, n = F.col("_value"), F.col("_n")
+            empty = value == F.lit("") if isinstance(field.dataType, T.StringType) else F.lit(False)
+            values = df.select(F.col(field.name).alias("_value")).groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
+
+            def rows(counted, n=n):
+                return F.coalesce(F.sum(F.when(counted, n)), F.lit(0)).cast("long")
+
+            row = values.agg(
                 F.lit(name).alias("table_name"),
-                "_c.column_name",
-                "row_count",
-                "_c.null_count",
-                "_c.distinct_count",
-                "_c.empty_count",
+                F.lit(field.name).alias("column_name"),
+                rows(F.lit(True)).alias("row_count"),
+                rows(value.isNull()).alias("null_count"),
+                F.count(value).alias("distinct_count"),
+                rows(empty).alias("empty_count"),
             )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+            out = row if out is None else out.unionByName(row)
     return out
 
 

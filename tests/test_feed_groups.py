@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from stellate.plans import feed
+from stellate.plans import feed, profiling
 
 RECORD = "enrollment_id string, student_id string, course_id string, instructor_id string, enrollment_date date, semester string, grade string, received_at timestamp, load_seq long"
 
@@ -20,3 +20,12 @@ def test_collisions_use_more_tasks_for_a_longer_feed(spark, monkeypatch):
     found = feed.id_collisions(records(spark, rows))
     assert found.rdd.getNumPartitions() == 30
     assert {tuple(r) for r in found.collect()} == {("E5", 2, 1, "repeat"), ("E6", 2, 2, "correction"), ("E7", 2, 2, "reuse")}
+
+
+def test_profile_groups_each_column_on_its_own(spark):
+    rows = spark.createDataFrame([("a", 1), ("", 1), (None, None), ("a", 2)], "name string, size int")
+    profile = profiling.column_profile({"made_up": rows, "empty": rows.limit(0)})
+    assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in profile.collect()} == {
+        ("made_up", "name", 4, 1, 2, 1), ("made_up", "size", 4, 1, 2, 0), ("empty", "name", 0, 0, 0, 0), ("empty", "size", 0, 0, 0, 0)
+    }
