@@ -29,3 +29,11 @@ def test_profile_groups_each_column_on_its_own(spark):
     assert {tuple(r) for r in profile.collect()} == {
         ("made_up", "name", 4, 1, 2, 1), ("made_up", "size", 4, 1, 2, 0), ("empty", "name", 0, 0, 0, 0), ("empty", "size", 0, 0, 0, 0)
     }
+
+
+def test_distinct_feed_rows_are_counted_by_numbers(spark):
+    rows = records(spark, [("E1", None, "x", "A", 1), ("E1", "x", None, "A", 1), ("E2", "S1", "C1", "A", 2), ("E2", "S1", "C1", "A", 2)])
+    counts = feed.cumulative_feed_counts(rows, [dt.date(2025, 1, 1), dt.date(2025, 3, 1)])
+    groups = [line for line in counts._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert groups and not any("student_id" in line.split("], [")[0] for line in groups)
+    assert [tuple(r) for r in counts.orderBy("run_date").collect()] == [(dt.date(2025, 1, 1), 0, 0), (dt.date(2025, 3, 1), 4, 3)]
