@@ -77,7 +77,7 @@ def test_jobs_run_when_nothing_could_be_published(spark, source, tmp_path):
 def test_readers_of_the_last_state_bind_the_feed_once(spark, source, tmp_path):
     def state(store):
         names = ("enrollment_id", "student_sk", "course_sk", "instructor_sk", "date_sk", "semester", "grade", "credits")
-        return store.manifest().run_date, store.tables()[model.FACT_TABLE].select(*names).collect(), store.tables()[model.STUDENTS.table].drop("created_at", "updated_at").collect()
+        return store.manifest().run_date, store.tables()[model.FACT_TABLE].select(*names).collect(), sorted(store.tables()[model.STUDENTS.table].drop("created_at", "updated_at").collect(), key=str)
 
     for name in ("departments", "students", "instructors", "enrollments", "courses"):
         rows = spark.read.parquet(f"{source}/{name}.parquet")
