@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from stellate.llm import credentials, decontamination, language, packing, shingle_join
 from stellate.llm.jobs import TOKENIZER
 from stellate.llm.tokens import read_tokenizer, tokenizer_path
-from stellate.session import ensure_checkpoint_dir
+from stellate.session import ensure_checkpoint_dir, tune_for_texts
 from stellate.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents in no language, that is NULL texts and texts without a letter; notes the language of those that have none."""
+    tune_for_texts(spark)
     samples = language.sample_languages(docs, F.lit(True))
     if not samples:  # nothing to tell languages by
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -32,18 +33,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
+    tune_for_texts(spark)
     copies = shingle_join.join_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops documents that contain a benchmark passage."""
+    tune_for_texts(spark)
     leaks = decontamination.find_benchmark_passages(docs, read_table(spark, source_dir, "benchmark"))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replaces secrets in the texts by a mark; the documents stay, also those that share an id."""
+    tune_for_texts(spark)
     found = credentials.scan_credentials(docs, owner="source").select(
         F.col("doc_id").alias("found_id"), F.col("repository").alias("found_text"), F.concat("base_spans", "live_spans").alias("secret_spans")
     )
@@ -56,6 +60,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token sequences of at most 1024 tokens, ready for training."""
+    tune_for_texts(spark)
     return packing.pack_documents(docs, read_tokenizer(tokenizer_path(TOKENIZER)))
 
 

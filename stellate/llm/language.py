@@ -163,15 +163,19 @@ def identify_languages(docs: DataFrame, samples: dict[str, list[tuple[str, int]]
     the rows need no join to get their language, not even where ids repeat.
     """
     key = hash(str(sorted(samples.items())))
-    row = F.struct("*").alias("document") if whole_rows else F.col("doc_id").cast("long").alias("doc_id")
-    rows = docs.select(row, "text")
+    if whole_rows:  # the text goes to Python once, within its row
+        rows = docs.select(F.struct("*").alias("document"))
+        place = docs.columns.index("text")
+    else:
+        rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     first = rows.columns[0]
     sent = docs.sparkSession.sparkContext.broadcast(samples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiles = _profiles_of(sent.value, key)
         for b in batches:
-            found = [profiles.predict(t.as_py() or "") for t in b.column(1)]
+            texts = b.column(0).field(place) if whole_rows else b.column(1)
+            found = [profiles.predict(t.as_py() or "") for t in texts]
             cols = list(zip(*found, strict=True)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), pa.array(cols[0], pa.string()), pa.array(cols[1], pa.float64()), pa.array(cols[2], pa.float64())],
