@@ -57,6 +57,7 @@ class KeyedTable:
     """
 
     MAX_PARTS = 10_000
+    MAX_REPEATS = 1000
 
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, key: str, order: Sequence[str], rows_per_part: int = 250_000
@@ -99,20 +100,27 @@ class KeyedTable:
     def _part(self, parts: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(parts)).cast("int")
 
-    def merge(self, batch: DataFrame, note: str | None = None, state: TableState | None = None) -> TableState:
+    def merge(self, batch: DataFrame, note: str | None = None, state: TableState | None = None, stored: bool = False) -> TableState:
         """Merge ``batch`` and commit it with ``note``; without a note, an empty batch commits nothing.
 
+        A ``stored`` batch gives the same rows each time it is read. Its keys are counted first, so that its rows
+        move only once where few keys repeat.
         Returns the new state, which spares the next merge reading the log if passed as ``state``.
         """
         state = state or self.state()
-        # one row per key before rows move, so that a key with very many records is no burden to its part
-        fresh = self._newest(batch.select(self.schema.fieldNames())).persist()
+        fresh = batch.select(self.schema.fieldNames())
+        keys = fresh.groupBy(self.key).agg(F.count(F.lit(1)).alias("_n")).persist() if stored else None
+        if keys is None or not self._few_repeat(keys):
+            if keys is not None:
+                keys.unpersist()
+            # one row per key before rows move, so that a key with very many records is no burden to its part
+            fresh = keys = self._newest(fresh).persist()
         try:
             parts = state.parts
             if not state.files or state.rows > 2 * self.rows_per_part * parts:
-                needed = math.ceil((state.rows + fresh.count()) / self.rows_per_part)
+                needed = math.ceil((state.rows + keys.count()) / self.rows_per_part)
                 parts = max(parts, 1, min(needed, self.MAX_PARTS))
-            touched = {r[0] for r in fresh.select(self._part(parts)).distinct().collect()}
+            touched = {r[0] for r in keys.select(self._part(parts)).distinct().collect()}
             if not touched and note is None:
                 return state
             split_anew = parts != state.parts
@@ -123,10 +131,15 @@ class KeyedTable:
             change = TableState(state.version + 1, parts, note if note is not None else state.note, files)
             self._commit(change)
         finally:
-            fresh.unpersist()
+            keys.unpersist()
         kept = {} if split_anew else state.files
         return replace(change, files=kept | files)
 
+    def _few_repeat(self, keys: DataFrame) -> bool:
+        """Whether most records are the only ones of their key, and no key has more than ``MAX_REPEATS``."""
+        found = keys.agg(F.count(F.lit(1)).alias("keys"), F.sum("_n").alias("records"), F.max("_n").alias("most")).first()
+        return (found["most"] or 0) <= self.MAX_REPEATS and (found["records"] or 0) <= 2 * found["keys"]
+
     def _write(self, rows: DataFrame, parts: int, tasks: int) -> dict[int, tuple[str, int]]:
         """Write the newest row of each key, a folder per part; the grouping needs no exchange besides that by part."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"

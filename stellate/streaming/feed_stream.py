@@ -250,7 +250,7 @@ def incremental_upsert(
             batch = pending.where(in_batch | day.between(F.lit(start), F.lit(end)))
             applied = join_ranges(applied + longest_ranges(batch, "load_seq"))
             note = json.dumps({"last_day": end.isoformat(), "applied": applied})
-            state = table.merge(batch.where(F.col("enrollment_id").isNotNull()), note, state)
+            state = table.merge(batch.where(F.col("enrollment_id").isNotNull()), note, state, stored=True)
             start, in_batch = end + dt.timedelta(days=1), F.lit(False)
     return table.read(state)
 

@@ -41,6 +41,23 @@ def test_a_repeated_or_empty_batch_changes_nothing_and_growth_adds_parts(spark,
     assert _rows(table.read()) == _rows(rows)
 
 
+def test_stored_rows_move_once_unless_keys_repeat(spark, tmp_path, monkeypatch):
+    grouped = []
+    newest = KeyedTable._newest
+    monkeypatch.setattr(KeyedTable, "_newest", lambda self, rows, *within: grouped.append(within) or newest(self, rows, *within))
+    single = [(f"k{i}", 1, "old") for i in range(50)] + [("k7", 2, "new"), (None, 1, "no key"), ("k8", None, "no time")]
+    often = [("k1", i, "often") for i in range(200)]
+    for name, rows, groupings in (("single", single, 1), ("often", single + often, 2)):
+        batch = spark.createDataFrame(rows, SCHEMA)
+        grouped.clear()
+        table = KeyedTable(spark, str(tmp_path / name), SCHEMA, "id", ("at",), rows_per_part=10)
+        state = table.merge(batch, stored=True)
+        assert len(grouped) == groupings and state.parts == 6
+        other = KeyedTable(spark, str(tmp_path / f"{name}-other"), SCHEMA, "id", ("at",), rows_per_part=10)
+        other.merge(batch)
+        assert _rows(table.read()) == _rows(other.read()) and state.rows == 51
+
+
 def test_ranges_of_applied_records(spark):
     edge = 1 << 20
     numbers = [1, 2, 2, 3, 7, 9, 10, None, *range(edge - 2, edge + 3)]
